@@ -134,33 +134,45 @@ def _wavelet(ranks: np.ndarray):
     return levels, zeros_total
 
 
-def _bucket_medians(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Medians for the own instants of one (group, month) bucket.
-
-    Rows: ``_t`` instant, ``_cents`` value, ``_n`` multiplicity, ``_own`` whether the
-    instant lies in this bucket's month, and ``_lo``/``_hi`` window bounds for own rows.
+def _bucket_medians(pdf: pd.DataFrame, bucket_cols: list[str]) -> pd.DataFrame:
+    """Medians for the own instants of every (group, month) bucket in ``pdf``.
+
+    Rows: bucket columns, ``_t`` instant, ``_cents`` value, ``_n`` multiplicity,
+    ``_own`` whether the instant lies in its bucket's month, and ``_lo``/``_hi``
+    window bounds.  All buckets are answered together: points are sorted by
+    (bucket, instant), instants are replaced by dense ranks so that
+    ``bucket * span + rank`` orders the points, and one wavelet matrix over the
+    value ranks answers the two middle order statistics of every window.
     """
-    pdf = pdf.sort_values(["_t", "_cents"], kind="mergesort")
-    times = pdf["_t"].to_numpy(dtype="datetime64[ns]")
-    counts = pdf["_n"].to_numpy(dtype=np.int64)
-    times = np.repeat(times, counts)
-    cents = np.repeat(pdf["_cents"].to_numpy(dtype=np.int64), counts)
-    distinct, ranks = np.unique(cents, return_inverse=True)
-    levels, zeros_total = _wavelet(ranks)
-    queries = pdf.loc[pdf["_own"], ["_t", "_lo", "_hi"]].drop_duplicates("_t")
-    lo = np.searchsorted(times, queries["_lo"].to_numpy(dtype="datetime64[ns]"), side="left")
-    hi = np.searchsorted(times, queries["_hi"].to_numpy(dtype="datetime64[ns]"), side="right")
+    bucket = pdf.groupby(bucket_cols, sort=False, dropna=False).ngroup().to_numpy(dtype=np.int64)
+    t = pdf["_t"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
+    order = np.lexsort((t, bucket))
+    counts = pdf["_n"].to_numpy(dtype=np.int64)[order]
+    p_bucket = np.repeat(bucket[order], counts)
+    p_time = np.repeat(t[order], counts)
+    p_cents = np.repeat(pdf["_cents"].to_numpy(dtype=np.int64)[order], counts)
+
+    own = pdf["_own"].to_numpy(dtype=bool)
+    q = pdf.loc[own].assign(_bucket=bucket[own]).drop_duplicates(["_bucket", "_t"])
+    q_bucket = q["_bucket"].to_numpy(dtype=np.int64)
+    q_lo = q["_lo"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
+    q_hi = q["_hi"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
+
+    instants = np.unique(np.concatenate([p_time, q_lo, q_hi]))
+    span = np.int64(len(instants) + 1)
+    position = p_bucket * span + np.searchsorted(instants, p_time)
+    lo = np.searchsorted(position, q_bucket * span + np.searchsorted(instants, q_lo), side="left")
+    hi = np.searchsorted(position, q_bucket * span + np.searchsorted(instants, q_hi), side="right")
     size = hi - lo
+
+    distinct, ranks = np.unique(p_cents, return_inverse=True)
+    levels, zeros_total = _wavelet(ranks.reshape(-1))
     low_mid = _kth_smallest(levels, zeros_total, lo, hi, (size - 1) // 2)
     high_mid = _kth_smallest(levels, zeros_total, lo, hi, size // 2)
-    return pd.DataFrame(
-        {
-            "_b": np.repeat(pdf["_b"].iloc[0], len(queries)).astype(np.int64),
-            "_t": queries["_t"].to_numpy(),
-            "n_window": size.astype(np.int64),
-            "median_x2": (distinct[low_mid] + distinct[high_mid]).astype(np.int64),
-        }
-    )
+    out = q[bucket_cols + ["_t"]].reset_index(drop=True)
+    out["n_window"] = size.astype(np.int64)
+    out["median_x2"] = (distinct[low_mid] + distinct[high_mid]).astype(np.int64)
+    return out
 
 
 def rolling_median(
@@ -191,14 +203,29 @@ def rolling_median(
     ).select(*keys, "_b", "_t", "_cents", "_n", "_own", "_lo", "_hi")
     key_fields = [f for f in spread.schema.fields if f.name in keys]
     out_schema = T.StructType(key_fields + T._parse_datatype_string(_ROLL_SCHEMA).fields)
-
-    def per_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-        result = _bucket_medians(pdf)
-        for k in keys:
-            result.insert(0, k, pdf[k].iloc[0])
-        return result[[f.name for f in out_schema.fields]]
-
-    medians = spread.groupBy(*keys, "_b").applyInPandas(per_bucket, out_schema).select(
+    bucket_cols = list(keys) + ["_b"]
+    out_names = [f.name for f in out_schema.fields]
+
+    def per_partition(batches):
+        # Rows arrive clustered by bucket; a bucket may straddle two batches, so
+        # the last bucket of each batch waits for the next one.
+        pending = None
+        for batch in batches:
+            if pending is not None:
+                batch = pd.concat([pending, batch], ignore_index=True)
+            if batch.empty:
+                continue
+            last = batch[bucket_cols].iloc[-1]
+            tail = (batch[bucket_cols] == last.values).all(axis=1).to_numpy()
+            pending = batch[tail]
+            done = batch[~tail]
+            if not done.empty:
+                yield _bucket_medians(done, bucket_cols)[out_names]
+        if pending is not None and not pending.empty:
+            yield _bucket_medians(pending, bucket_cols)[out_names]
+
+    clustered = spread.repartition(*bucket_cols).sortWithinPartitions(*bucket_cols)
+    medians = clustered.mapInPandas(per_partition, out_schema).select(
         *keys,
         F.col("_t").alias(ts),
         "n_window",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hammerprice.functions import brace_list_to_array
-from hammerprice.operators.sizing import MAX_BROADCAST_ROWS, MAX_LITERAL_ENTRIES, computed_once, fits
+from hammerprice.operators.sizing import MAX_BROADCAST_ROWS, MAX_LITERAL_ENTRIES, collect_bounded, computed_once, fits
 
 MATCH_STRUCT = "struct<rule_id:int,card_id:string,card_value:int>"
 PRODUCT_STRUCT = "struct<card_id:string,card_value:int>"
@@ -85,10 +85,9 @@ def _joined_matches(tag_lists: DataFrame, parsed: DataFrame, key: str) -> DataFr
         (F.size(F.array_except("required", "tag_list")) == 0)
         & ~F.coalesce(F.arrays_overlap(F.coalesce("excluded", F.array().cast("array<string>")), "tag_list"), F.lit(False))
     ).select(key, "rule_id", "card_id", "card_value")
-    unanchored = parsed.where(F.size("required") == 0)
-    if not fits(unanchored, MAX_LITERAL_ENTRIES):
+    rows = collect_bounded(parsed.where(F.size("required") == 0), MAX_LITERAL_ENTRIES)
+    if rows is None:
         raise ValueError("too many rules without a required tag to apply to every listing")
-    rows = unanchored.collect()
     if not rows:
         return passed
     match_col, _ = _literal_matches(F.col("tag_list"), rows)
@@ -105,8 +104,9 @@ def with_rule_matches(tag_lists: DataFrame, rules: DataFrame, key: str = "auctio
     row from literal rule tests while the rule set is within ``max_literal``.
     """
     parsed = parse_rules(rules)
-    if fits(parsed, max_literal):
-        match_col, product_col = _literal_matches(F.col("tag_list"), parsed.collect())
+    rule_rows = collect_bounded(parsed, max_literal)
+    if rule_rows is not None:
+        match_col, product_col = _literal_matches(F.col("tag_list"), rule_rows)
         return computed_once(tag_lists, {"rule_matches": match_col, "products": product_col})
     pairs = _joined_matches(tag_lists, parsed, key)
     per_listing = pairs.groupBy(key).agg(

@@ -20,6 +20,15 @@ def fits(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def collect_bounded(df: DataFrame, max_rows: int):
+    """The rows of ``df`` when there are at most ``max_rows`` of them, else None.
+
+    One job: at most ``max_rows + 1`` rows ever reach the driver.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    return rows if len(rows) <= max_rows else None
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when its counted size is within ``max_rows``.
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from hammerprice.functions import brace_list_to_array
 from hammerprice.functions.patterns import any_of
-from hammerprice.operators.sizing import MAX_BROADCAST_ROWS, MAX_LITERAL_ENTRIES, computed_once, fits
+from hammerprice.operators.sizing import MAX_BROADCAST_ROWS, MAX_LITERAL_ENTRIES, collect_bounded, computed_once, fits
 
 TAG_STRUCT = "struct<priority:int,tag_id:int,tag:string,group_id:int>"
 
@@ -27,26 +27,24 @@ def _any_of_udf(patterns: pd.Series) -> pd.Series:
     return patterns.map(lambda ps: any_of(list(ps)))
 
 
-def compile_tag_patterns(tags: DataFrame, patterns: DataFrame) -> DataFrame:
-    """One row per tag that has patterns: its sorted patterns and one merged regex.
+def tag_pattern_lists(tags: DataFrame, patterns: DataFrame) -> DataFrame:
+    """One row per tag that has patterns, with its patterns sorted by code point.
 
     Tags and pattern labels are matched by exact string equality (a label with a
-    trailing tab names no tag).  ``regex`` occurs in a text exactly when one of the
-    tag's patterns does; patterns are never trimmed.
+    trailing tab names no tag); patterns are never trimmed.
     """
-    t = tags.select(F.col("id").alias("tag_id"), "tag", "group_id", "priority")
+    t = tags.select(F.col("id").cast("int").alias("tag_id"), "tag", F.col("group_id").cast("int"), F.col("priority").cast("int"))
     joined = t.join(patterns.select("pattern", "tag"), "tag", "inner")
-    grouped = joined.groupBy("tag_id", "tag", "group_id", "priority").agg(
+    return joined.groupBy("tag_id", "tag", "group_id", "priority").agg(
         F.array_sort(F.collect_list("pattern")).alias("patterns")
     )
-    return grouped.select(
-        F.col("tag_id").cast("int"),
-        "tag",
-        F.col("group_id").cast("int"),
-        F.col("priority").cast("int"),
-        "patterns",
-        _any_of_udf("patterns").alias("regex"),
-    )
+
+
+def compile_tag_patterns(tags: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Each tag's patterns and ``regex``, one expression that occurs in a text
+    exactly when one of the tag's patterns does."""
+    lists = tag_pattern_lists(tags, patterns)
+    return lists.select("tag_id", "tag", "group_id", "priority", "patterns", _any_of_udf("patterns").alias("regex"))
 
 
 def _literal_tag_matches(title: Column, compiled_rows) -> Column:
@@ -69,16 +67,23 @@ def _literal_tag_matches(title: Column, compiled_rows) -> Column:
 
 def with_tag_matches(
     listings: DataFrame,
-    compiled: DataFrame,
+    pattern_lists: DataFrame,
     title: str = "title",
     key: str = "auction_id",
     max_literal: int = MAX_LITERAL_ENTRIES,
 ) -> DataFrame:
-    """Add ``tags``: the sorted array of (priority, tag_id, tag, group_id) matching the title."""
-    if fits(compiled, max_literal):
-        rows = compiled.select("tag_id", "tag", "group_id", "priority", "regex").collect()
-        return computed_once(listings, {"tags": _literal_tag_matches(F.col(title), rows)})
-    dictionary = compiled.select("tag_id", "tag", "group_id", "priority", "regex")
+    """Add ``tags``: the sorted array of (priority, tag_id, tag, group_id) matching the title.
+
+    ``pattern_lists`` comes from ``tag_pattern_lists``.  Within ``max_literal`` tags
+    the merged expressions are built on the driver and applied as literals.
+    """
+    rows = collect_bounded(pattern_lists.select("tag_id", "tag", "group_id", "priority", "patterns"), max_literal)
+    if rows is not None:
+        compiled = [dict(r.asDict(), regex=any_of(list(r["patterns"]))) for r in rows]
+        return computed_once(listings, {"tags": _literal_tag_matches(F.col(title), compiled)})
+    dictionary = pattern_lists.select(
+        "tag_id", "tag", "group_id", "priority", _any_of_udf("patterns").alias("regex")
+    )
     if fits(dictionary, MAX_BROADCAST_ROWS):
         dictionary = F.broadcast(dictionary)
     pairs = (

@@ -142,7 +142,7 @@ def _annotated(t: Tables, rate_mode: str = "observed") -> DataFrame:
 
 
 def _tagged(t: Tables) -> DataFrame:
-    return tg.with_tag_matches(_clean(t), tg.compile_tag_patterns(t.tags, t.patterns))
+    return tg.with_tag_matches(_clean(t), tg.tag_pattern_lists(t.tags, t.patterns))
 
 
 def compiled_tag_patterns(spark: SparkSession, base_dir: str) -> DataFrame:

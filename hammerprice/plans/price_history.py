@@ -28,7 +28,7 @@ from hammerprice.operators.listings import clean_listings, current_listings
 from hammerprice.operators.medians import rolling_median
 from hammerprice.operators.rates import convert_currency, daily_rates
 from hammerprice.operators.rules import single_product, with_rule_matches
-from hammerprice.operators.tagging import compile_tag_patterns, with_tag_matches
+from hammerprice.operators.tagging import tag_pattern_lists, with_tag_matches
 
 HISTORY_COLUMNS = ["auction_id", "card_id", "date", "month", "condition", "median_cost", "sold", "scrape_time"]
 HISTORY_ORDER = ["card_id", "condition", "date", "auction_id"]
@@ -61,8 +61,8 @@ class Dictionary:
     patterns: DataFrame
     rules: DataFrame
 
-    def compiled(self) -> DataFrame:
-        return compile_tag_patterns(self.tags, self.patterns)
+    def pattern_lists(self) -> DataFrame:
+        return tag_pattern_lists(self.tags, self.patterns)
 
 
 def annotate(clean: DataFrame, day_rates: DataFrame, dictionary: Dictionary) -> DataFrame:
@@ -71,7 +71,7 @@ def annotate(clean: DataFrame, day_rates: DataFrame, dictionary: Dictionary) ->
     One row per listing, all row-local after the broadcast day-rate join.
     """
     priced = convert_currency(clean, day_rates)
-    tagged = with_tag_matches(priced, dictionary.compiled())
+    tagged = with_tag_matches(priced, dictionary.pattern_lists())
     with_lists = tagged.withColumns(
         {
             "tag_list": F.transform("tags", lambda t: t["tag"]),
