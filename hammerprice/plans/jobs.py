@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from hammerprice.operators import baselines as bl
 from hammerprice.operators import conditions as cond
+from hammerprice.operators import discovery as dc
 from hammerprice.operators import listings as ls
 from hammerprice.operators import medians as md
+from hammerprice.operators import pages as pg
 from hammerprice.operators import rates as rt
 from hammerprice.operators import rules as rl
 from hammerprice.operators import tagging as tg
@@ -301,3 +303,102 @@ def price_history_corrected(spark: SparkSession, base_dir: str) -> DataFrame:
     """The price history with as-of rates, null-free baselines and the corrected filter."""
     t = Tables(spark, base_dir)
     return ph.price_history(t.listings, t.rates, _dictionary(t), ph.CORRECTED_RULES)
+
+
+# ---- stored pages -------------------------------------------------------------------
+
+
+def search_result_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Result links inside headings of stored search pages, in page order."""
+    return pg.search_result_links(pg.search_page_parts(Tables(spark, base_dir).search_pages))
+
+
+def extract_item_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw candidate values of the page fields of each auction page."""
+    return pg.extract_item_fields(Tables(spark, base_dir).item_pages)
+
+
+def scrub_item_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scrubbed candidate values of the page fields."""
+    return pg.scrub_item_fields(pg.extract_item_fields(Tables(spark, base_dir).item_pages))
+
+
+def reduce_item_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page fields reduced to single values or lists."""
+    return pg.reduce_item_fields(pg.scrub_item_fields(pg.extract_item_fields(Tables(spark, base_dir).item_pages)))
+
+
+def listings_from_item_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One store-shaped listing per fetched auction page."""
+    return pg.listings_from_item_pages(Tables(spark, base_dir).item_pages)
+
+
+def rate_quotes_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The day's quote from each fetched rate page."""
+    return pg.rate_quotes_from_pages(Tables(spark, base_dir).rate_pages)
+
+
+# ---- discovery --------------------------------------------------------------------
+
+
+def search_request_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First-page search URLs of the saved searches."""
+    return dc.search_request_urls(Tables(spark, base_dir).cursors)
+
+
+def _page_order(t: Tables) -> DataFrame:
+    parts = pg.search_page_parts(t.search_pages)
+    return dc.follow_pagination(dc.search_request_urls(t.cursors), t.search_pages, parts)
+
+
+def search_page_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each saved search's stored pages numbered by following next links."""
+    return _page_order(Tables(spark, base_dir))
+
+
+def _term_results(t: Tables) -> DataFrame:
+    parts = pg.search_page_parts(t.search_pages)
+    order = dc.follow_pagination(dc.search_request_urls(t.cursors), t.search_pages, parts)
+    return dc.term_results(order, pg.search_result_links(parts))
+
+
+def ids_before_cursor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per saved search, result ids newer than its cursor (head not emitted)."""
+    t = Tables(spark, base_dir)
+    return dc.take_until_cursor(_term_results(t), t.cursors, emit_head=False)
+
+
+def advance_cursors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The next cursor of each saved search."""
+    t = Tables(spark, base_dir)
+    return dc.advance_cursors(_term_results(t), t.cursors)
+
+
+def unseen_auction_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Discovered ids not yet in the listing store."""
+    t = Tables(spark, base_dir)
+    return dc.new_ids(dc.take_until_cursor(_term_results(t), t.cursors), t.listings)
+
+
+def write_id_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The unseen ids split into numbered batches of at most 25."""
+    t = Tables(spark, base_dir)
+    unseen = dc.new_ids(dc.take_until_cursor(_term_results(t), t.cursors), t.listings)
+    return dc.id_batches(dc.number_batches(unseen))
+
+
+def discover_new_auctions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily discovery: each unseen id with its batch number."""
+    t = Tables(spark, base_dir)
+    unseen = dc.new_ids(dc.take_until_cursor(_term_results(t), t.cursors), t.listings)
+    return dc.number_batches(unseen)
+
+
+def read_id_feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per id listed in each delivered batch file."""
+    return dc.read_id_feed_bodies(Tables(spark, base_dir).id_batch_files)
+
+
+def item_request_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One auction page URL per distinct id in the batch files."""
+    return dc.item_request_urls(dc.read_id_feed_bodies(Tables(spark, base_dir).id_batch_files))
