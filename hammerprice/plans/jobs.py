@@ -19,6 +19,7 @@ from hammerprice.operators import pages as pg
 from hammerprice.operators import rates as rt
 from hammerprice.operators import rules as rl
 from hammerprice.operators import tagging as tg
+from hammerprice.plans import ingest as ig
 from hammerprice.plans import price_history as ph
 from hammerprice.sources.tables import Tables
 
@@ -402,3 +403,32 @@ def read_id_feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def item_request_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """One auction page URL per distinct id in the batch files."""
     return dc.item_request_urls(dc.read_id_feed_bodies(Tables(spark, base_dir).id_batch_files))
+
+
+# ---- ingest ---------------------------------------------------------------------------
+
+
+def ingest_id_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New store rows extracted from the pages of the delivered id batches."""
+    t = Tables(spark, base_dir)
+    added, _ = ig.ingest_id_batches(t.id_batch_files, t.item_pages, t.listings)
+    return added
+
+
+def dead_letter_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requested ids still missing after ingest (written only when two or more)."""
+    t = Tables(spark, base_dir)
+    added, _ = ig.ingest_id_batches(t.id_batch_files, t.item_pages, t.listings)
+    return ig.dead_letter_ids(t.id_batch_files, t.listings, added)
+
+
+def ingest_rate_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fetched daily quotes for dates the rate table lacks."""
+    t = Tables(spark, base_dir)
+    return ig.ingest_rate_pages(t.rate_pages, t.rates)
+
+
+def late_rate_repricing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales whose dollar price changes once the fetched quotes are stored."""
+    t = Tables(spark, base_dir)
+    return ig.late_rate_repricing(t.listings, t.rates, ig.ingest_rate_pages(t.rate_pages, t.rates))
