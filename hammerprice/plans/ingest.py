@@ -21,11 +21,11 @@ QUARANTINE_REASONS = ("no_auction_id", "id_mismatch", "no_title", "no_images")
 def page_candidates(requested: DataFrame, item_pages: DataFrame) -> DataFrame:
     """Extracted listings of the pages fetched for the requested ids, with a reason
     (null when valid) for pages that cannot be stored."""
-    extracted = pg.listings_from_item_pages(item_pages).withColumn(
-        "_requested", F.regexp_extract("url", r"/auction/([^/]*)$", 1)
-    )
+    url_id = F.regexp_extract("url", r"/auction/([^/]*)$", 1)
     ids = broadcast_if_small(requested.select(F.col("auction_id").alias("_requested")).distinct())
-    matched = extracted.join(ids, "_requested")
+    # Only pages fetched for a requested id are parsed.
+    wanted = item_pages.withColumn("_requested", url_id).join(ids, "_requested", "left_semi").drop("_requested")
+    matched = pg.listings_from_item_pages(wanted).withColumn("_requested", url_id)
     reason = (
         F.when(F.col("auction_id").isNull(), "no_auction_id")
         .when(F.col("auction_id") != F.col("_requested"), "id_mismatch")

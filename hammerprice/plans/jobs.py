@@ -432,3 +432,31 @@ def late_rate_repricing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sales whose dollar price changes once the fetched quotes are stored."""
     t = Tables(spark, base_dir)
     return ig.late_rate_repricing(t.listings, t.rates, ig.ingest_rate_pages(t.rate_pages, t.rates))
+
+
+# ---- whole runs ------------------------------------------------------------------------
+
+
+def daily_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One daily run (discovery to refresh) in a fresh work folder; the refreshed history."""
+    from hammerprice.plans.daily import daily_run as run_day
+    from hammerprice.session import fresh_folder
+
+    return run_day(spark, Tables(spark, base_dir), fresh_folder(spark, "daily"), "day-1")
+
+
+def rebuild_on_dictionary_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the derived tables, then rebuild them all after a dictionary edit.
+
+    The edit applied here drops every rule of confidence below 100, so listings
+    stored before the edit are re-classified by the new rule set.
+    """
+    from hammerprice.plans.refresh import PriceStore
+    from hammerprice.session import fresh_folder
+
+    t = Tables(spark, base_dir)
+    store = PriceStore(spark, fresh_folder(spark, "rebuild"), _dictionary(t))
+    store.build(t.listings, t.rates)
+    edited = ph.Dictionary(t.tags, t.patterns, t.rules.where(F.col("card_value") >= 100))
+    store.rebuild(t.rates, edited, "dictionary-edit-1")
+    return store.history()
