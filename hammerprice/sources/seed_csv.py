@@ -11,23 +11,26 @@ from hammerprice.functions import brace_list_to_array
 RULES_SCHEMA = "card_name string, tag_combinations string, tag_exclusions string, id int, card_value int"
 
 
+def _field(c) -> "F.Column":
+    text = c.cast("string")
+    quoted = F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))
+    return F.when(text.isNull(), F.lit("")).otherwise(quoted)
+
+
 def write_seed_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as one seed CSV file in a new folder ``path``.
 
-    Seeds are dictionary-sized tables, so a single file (one writer task) is
-    the published format.
+    Lines are built as text: a quoted header, then each non-null field quoted
+    with inner quotes doubled and each null left empty and unquoted, joined by
+    CRLF.  Seeds are dictionary-sized tables, so a single file (one writer task)
+    is the published format.
     """
-    (
-        df.coalesce(1)
-        .write.mode("errorifexists")
-        .option("header", True)
-        .option("quoteAll", True)
-        .option("escape", '"')
-        .option("lineSep", "\r\n")
-        .option("nullValue", None)
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    spark = df.sparkSession
+    header = ",".join('"' + c.replace('"', '""') + '"' for c in df.columns)
+    body = df.select(F.lit(1).alias("_part"), F.concat_ws(",", *[_field(F.col(c)) for c in df.columns]).alias("value"))
+    head = spark.createDataFrame([(0, header)], "_part int, value string")
+    lines = head.unionByName(body).coalesce(1).sortWithinPartitions("_part")
+    lines.select("value").write.mode("errorifexists").option("lineSep", "\r\n").text(path)
 
 
 def load_seed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
