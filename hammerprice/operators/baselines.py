@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hammerprice.operators.medians import month_range_median
 from hammerprice.operators.sizing import broadcast_if_small
+from hammerprice.session import materialize
 
 GROUP_KEYS = ["card_id", "condition"]
 BASELINE_CONFIDENCE = 100
@@ -78,8 +79,10 @@ def attach_baseline(sellable: DataFrame, filled: DataFrame) -> DataFrame:
     """Inner join of sales to their filled baseline on product, condition and month.
 
     Every sale column is kept; ``SALES_WITH_BASELINE_COLUMNS`` is the published shape.
+    The filled baselines are written once, so their size check and the join do
+    not compute them twice.
     """
-    return sellable.join(broadcast_if_small(filled), GROUP_KEYS + ["month"], "inner")
+    return sellable.join(broadcast_if_small(materialize(filled, "filled-baselines")), GROUP_KEYS + ["month"], "inner")
 
 
 def filter_by_baseline(with_baseline: DataFrame, keep: str = "below", percent: int = OUTLIER_PERCENT) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hammerprice.functions import strip_unicode_space
-from hammerprice.session import checkpoint_root
+from hammerprice.session import materialize
 from hammerprice.operators.sequence import dense_sequence
 from hammerprice.operators.sizing import MAX_BROADCAST_ROWS, broadcast_if_small, fits
 
@@ -60,14 +60,14 @@ def follow_pagination(starts: DataFrame, pages: DataFrame, parts: DataFrame) ->
     broadcast when its counted size allows) against the page graph; a search
     stops when its page has no next link, the target is not stored, or the
     target was already visited by that search.  There is no depth limit: the
-    loop ends when no search advances.  Each frontier is checkpointed so the
+    loop ends when no search advances.  Each frontier is written as a table so the
     plan does not grow with the number of pages.
     """
-    checkpoint_root(pages.sparkSession)
-    graph = _page_graph(pages, parts).checkpoint()
+    graph = materialize(_page_graph(pages, parts), "page-graph")
     frontier = starts.join(graph, "url").select(
         "search_term", F.lit(1).alias("page_no"), "page_id", "url", "next_href", F.array("url").alias("_visited")
-    ).checkpoint()
+    )
+    frontier = materialize(frontier, "page-walk")
     levels = [frontier]
     while True:
         live = frontier.where(F.col("next_href").isNotNull())
@@ -84,8 +84,8 @@ def follow_pagination(starts: DataFrame, pages: DataFrame, parts: DataFrame) ->
                 "next_href",
                 F.array_append("_visited", F.col("url")).alias("_visited"),
             )
-            .checkpoint()
         )
+        step = materialize(step, "page-walk")
         if step.isEmpty():
             break
         levels.append(step)

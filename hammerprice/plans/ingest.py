@@ -13,7 +13,7 @@ from hammerprice.operators import rates as rt
 from hammerprice.operators.listings import RAW_COLUMNS, clean_listings, current_listings
 from hammerprice.operators.sizing import broadcast_if_small
 from hammerprice.operators.store import assign_surrogate_ids, max_id
-from hammerprice.session import checkpoint_root
+from hammerprice.session import materialize
 
 QUARANTINE_REASONS = ("no_auction_id", "id_mismatch", "no_title", "no_images")
 
@@ -50,9 +50,8 @@ def ingest_id_batches(id_files: DataFrame, item_pages: DataFrame, store: DataFra
     )
     chosen = best.select("auction_id", *[F.col(f"_b.{c}").alias(c) for c in RAW_COLUMNS if c not in ("id", "auction_id")])
     # Extraction is the costly part; later steps count and number the rows, so
-    # the chosen rows are checkpointed once instead of parsed again per action.
-    checkpoint_root(chosen.sparkSession)
-    chosen = chosen.checkpoint()
+    # the chosen rows are written once instead of parsed again per action.
+    chosen = materialize(chosen, "ingest-candidates")
     fresh = dc.new_ids(chosen.select("auction_id"), store)
     added = chosen.join(fresh, "auction_id", "left_semi")
     start = max_id(store)

@@ -29,6 +29,7 @@ from hammerprice.operators.medians import rolling_median
 from hammerprice.operators.rates import convert_currency, daily_rates
 from hammerprice.operators.rules import single_product, with_rule_matches
 from hammerprice.operators.tagging import tag_pattern_lists, with_tag_matches
+from hammerprice.session import materialize
 
 HISTORY_COLUMNS = ["auction_id", "card_id", "date", "month", "condition", "median_cost", "sold", "scrape_time"]
 HISTORY_ORDER = ["card_id", "condition", "date", "auction_id"]
@@ -87,12 +88,24 @@ def unambiguous_from(annotated: DataFrame) -> DataFrame:
 
 
 def sellable_from_listings(
-    raw: DataFrame, rates: DataFrame, dictionary: Dictionary, rate_mode: str = "observed", extra: tuple[str, ...] = ("scrape_time",)
+    raw: DataFrame,
+    rates: DataFrame,
+    dictionary: Dictionary,
+    rate_mode: str = "observed",
+    extra: tuple[str, ...] = ("scrape_time",),
+    materialized: bool = True,
 ) -> DataFrame:
-    """Sellable sales (plus ``extra`` columns) from raw stored listings."""
+    """Sellable sales (plus ``extra`` columns) from raw stored listings.
+
+    The baseline, the month list and the join each read the sellable sales, so
+    by default they are written once as a table under the session's checkpoint
+    folder: the listing scan, tagging and rules then run once, and later stages
+    restart from that table if an executor is lost.
+    """
     clean = clean_listings(current_listings(raw))
     annotated = annotate(clean, daily_rates(clean, rates, rate_mode), dictionary)
-    return sellable_sales(unambiguous_from(annotated), extra=extra)
+    sellable = sellable_sales(unambiguous_from(annotated), extra=extra)
+    return materialize(sellable, "sellable") if materialized else sellable
 
 
 def kept_sales(sellable: DataFrame, options: HistoryOptions = REFERENCE_RULES) -> DataFrame:

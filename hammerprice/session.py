@@ -33,3 +33,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the work folder for one run's files."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as a parquet table in a fresh folder under the work folder and
+    read it back: the plan restarts from there (a lineage cut that survives the
+    loss of executors, and reads back as fast as any parquet table)."""
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
