@@ -169,3 +169,17 @@ def read_id_feed_bodies(files: DataFrame) -> DataFrame:
     return parsed.select("file_id", "file_name", F.posexplode("_ids").alias("_p", "auction_id")).select(
         "file_id", "file_name", (F.col("_p") + 1).cast("int").alias("pos"), "auction_id"
     )
+
+
+# Reference SQL (DuckDB) for the fetch lists and the id files.
+ITEM_REQUEST_URLS_SQL = """
+SELECT DISTINCT auction_id, 'https://page.auction.example/jp/auction/' || auction_id AS url
+FROM (SELECT unnest(from_json(body, '["VARCHAR"]')) AS auction_id FROM id_batch_files)
+WHERE auction_id IS NOT NULL
+"""
+
+READ_ID_FEED_FILES_SQL = """
+SELECT file_id, file_name, CAST(pos AS INTEGER) AS pos, ids[pos] AS auction_id
+FROM (SELECT file_id, file_name, ids, unnest(range(1, len(ids) + 1)) AS pos
+      FROM (SELECT file_id, file_name, from_json(body, '["VARCHAR"]') AS ids FROM id_batch_files))
+"""

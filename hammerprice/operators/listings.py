@@ -224,3 +224,38 @@ def incremental_slice(source: DataFrame, mark_date, ts: str = "scrape_time") ->
 def mark_of(target: DataFrame, ts: str = "scrape_time"):
     """The date of the target's largest ``ts`` as a Python value (one scalar)."""
     return high_water_mark(target, ts).first()["mark_date"]
+
+
+# Reference SQL (DuckDB, over the store tables as views) for the store view and
+# the simple cleaning steps; tests compare the DataFrame operators with it.
+CURRENT_LISTINGS_SQL = """
+SELECT id, auction_id, title, price, bids, tax, auction_start, auction_end, auction_extension,
+       best_offer_accepted, all_images, categories, condition, flag, scrape_time
+FROM (SELECT *, row_number() OVER (PARTITION BY auction_id ORDER BY id) AS rn FROM auction_listings)
+WHERE rn = 1
+"""
+
+DECODE_FLAGS_SQL = f"""
+SELECT auction_id,
+       CASE WHEN auction_extension = 'なし' THEN 'No' ELSE 'Yes' END AS auction_extension,
+       CASE WHEN best_offer_accepted = 'なし' THEN 'No' ELSE 'Yes' END AS best_offer_accepted
+FROM ({CURRENT_LISTINGS_SQL})
+"""
+
+PARSE_AMOUNTS_SQL = f"""
+SELECT auction_id,
+       CAST(regexp_replace(price, '[^0-9]', '', 'g') AS BIGINT) AS price,
+       CAST(regexp_replace(tax, '[^0-9]', '', 'g') AS BIGINT) AS tax_raw
+FROM ({CURRENT_LISTINGS_SQL})
+"""
+
+DERIVE_TAX_TOTAL_SQL = f"""
+SELECT auction_id, price,
+       CASE WHEN tax_raw IS NULL THEN NULL WHEN tax_raw = 0 THEN 0 ELSE tax_raw - price END AS tax,
+       CASE WHEN tax_raw IS NULL THEN NULL WHEN tax_raw = 0 THEN price ELSE tax_raw END AS final_price_yen
+FROM ({PARSE_AMOUNTS_SQL})
+"""
+
+LISTING_HIGH_WATER_MARK_SQL = """
+SELECT max(scrape_time) AS max_scrape_time, CAST(max(scrape_time) AS DATE) AS mark_date FROM auction_listings
+"""

@@ -105,3 +105,17 @@ def convert_currency(clean: DataFrame, day_rates: DataFrame, end: str = "auction
 def priced_listings(clean: DataFrame, rates: DataFrame, mode: str = "observed") -> DataFrame:
     """Clean listings with their daily rate and dollar price, in the chosen rate mode."""
     return convert_currency(clean, daily_rates(clean, rates, mode)).select(*PRICED_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the sale days and the rate ranks.
+OBSERVED_SALE_DAYS_SQL = """
+SELECT DISTINCT CAST(end_ts AS DATE) AS sale_date
+FROM (SELECT try_strptime(left(auction_end, 10) || ' ' || right(auction_end, 5), '%Y.%m.%d %H:%M') AS end_ts
+      FROM (SELECT auction_id, min_by(auction_end, id) AS auction_end FROM auction_listings GROUP BY auction_id))
+WHERE end_ts IS NOT NULL
+"""
+
+RANK_RATE_DATES_SQL = """
+SELECT date, open, CAST(row_number() OVER (ORDER BY date) AS INTEGER) AS rank
+FROM (SELECT DISTINCT date, open FROM yen_rates WHERE date IS NOT NULL)
+"""
