@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hammerprice.functions import yen_to_usd
+from hammerprice.functions import parse_site_time, yen_to_usd
 from hammerprice.operators.sizing import broadcast_if_small
 
 
@@ -20,6 +20,17 @@ def observed_sale_days(clean: DataFrame, end: str = "auction_end") -> DataFrame:
     return clean.select(F.to_date(end).alias("sale_date")).where(F.col("sale_date").isNotNull()).distinct()
 
 
+def store_sale_days(raw: DataFrame, key: str = "auction_id", order: str = "id", end: str = "auction_end") -> DataFrame:
+    """Sale days of the store view straight from raw rows, reading three columns.
+
+    Equal to ``observed_sale_days(clean_listings(current_listings(raw)))``, but the
+    per-auction ``min`` carries only the end text, so sizing the day table does
+    not shuffle whole listings.
+    """
+    first = raw.groupBy(key).agg(F.min(F.struct(order, end)).alias("_f"))
+    return observed_sale_days(first.select(parse_site_time(F.col(f"_f.{end}")).alias(end)), end)
+
+
 def rank_rate_dates(rates: DataFrame) -> DataFrame:
     """Stored rates with identical repeated rows counted once, ranked by date from 1."""
     days = rates.select("date", "open").where(F.col("date").isNotNull()).distinct()
@@ -78,9 +89,10 @@ def daily_rates_asof(sale_days: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
-def daily_rates(clean: DataFrame, rates: DataFrame, mode: str = "observed") -> DataFrame:
-    """Daily rates for the sale days of ``clean`` in ``observed`` or ``asof`` mode."""
-    days = observed_sale_days(clean)
+def daily_rates(clean: DataFrame, rates: DataFrame, mode: str = "observed", days: DataFrame | None = None) -> DataFrame:
+    """Daily rates for the sale days of ``clean`` (or the given ``days``) in
+    ``observed`` or ``asof`` mode."""
+    days = observed_sale_days(clean) if days is None else days
     if mode == "observed":
         return daily_rates_observed(days, rates)
     if mode == "asof":

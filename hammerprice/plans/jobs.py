@@ -133,7 +133,9 @@ def daily_rates_asof(spark: SparkSession, base_dir: str) -> DataFrame:
 def priced_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean listings priced in dollars."""
     t = Tables(spark, base_dir)
-    return rt.priced_listings(_clean(t), t.rates, "observed")
+    clean = _clean(t)
+    day_rates = rt.daily_rates(clean, t.rates, "observed", days=rt.store_sale_days(t.listings))
+    return rt.convert_currency(clean, day_rates).select(*rt.PRICED_COLUMNS)
 
 
 # ---- tags and products ----------------------------------------------------------
@@ -141,7 +143,8 @@ def priced_listings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _annotated(t: Tables, rate_mode: str = "observed") -> DataFrame:
     clean = _clean(t)
-    return ph.annotate(clean, rt.daily_rates(clean, t.rates, rate_mode), _dictionary(t))
+    days = rt.store_sale_days(t.listings)
+    return ph.annotate(clean, rt.daily_rates(clean, t.rates, rate_mode, days=days), _dictionary(t))
 
 
 def _tagged(t: Tables) -> DataFrame:

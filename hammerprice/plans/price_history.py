@@ -26,7 +26,7 @@ from hammerprice.operators.baselines import (
 from hammerprice.operators.conditions import sellable_sales
 from hammerprice.operators.listings import clean_listings, current_listings
 from hammerprice.operators.medians import rolling_median
-from hammerprice.operators.rates import convert_currency, daily_rates
+from hammerprice.operators.rates import convert_currency, daily_rates, store_sale_days
 from hammerprice.operators.rules import single_product, with_rule_matches
 from hammerprice.operators.tagging import tag_pattern_lists, with_tag_matches
 from hammerprice.session import materialize
@@ -103,7 +103,8 @@ def sellable_from_listings(
     restart from that table if an executor is lost.
     """
     clean = clean_listings(current_listings(raw))
-    annotated = annotate(clean, daily_rates(clean, rates, rate_mode), dictionary)
+    day_rates = daily_rates(clean, rates, rate_mode, days=store_sale_days(raw))
+    annotated = annotate(clean, day_rates, dictionary)
     sellable = sellable_sales(unambiguous_from(annotated), extra=extra)
     return materialize(sellable, "sellable") if materialized else sellable
 
