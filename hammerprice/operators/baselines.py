@@ -29,7 +29,7 @@ def monthly_baseline_median(
     """Per product, condition and month with a sale at ``confidence``: the median of
     individual such sales over the ``2 * months + 1`` calendar months centred on it.
 
-    ``nulls='last'`` is the reference median (null prices counted, sorted last);
+    ``nulls='last'`` is the legacy median (null prices counted, sorted last);
     ``nulls='ignore'`` drops null prices first, so a month whose sales are all
     null gets no baseline.
     """
@@ -88,7 +88,7 @@ def attach_baseline(sellable: DataFrame, filled: DataFrame) -> DataFrame:
 def filter_by_baseline(with_baseline: DataFrame, keep: str = "below", percent: int = OUTLIER_PERCENT) -> DataFrame:
     """Outlier filter: threshold = baseline x percent% / (confidence / 100), compared exactly.
 
-    ``keep='below'`` keeps prices strictly under the threshold (as the reference is
+    ``keep='below'`` keeps prices strictly under the threshold (as the legacy pipeline is
     written); ``keep='at_or_above'`` keeps the rest, dropping the very cheap sales.
     Rows with a null price or a confidence that is not positive never pass.
     """

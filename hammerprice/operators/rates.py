@@ -52,7 +52,7 @@ def rate_gap_groups(sale_days: DataFrame, ranked_rates: DataFrame) -> DataFrame:
 
 
 def daily_rates_observed(sale_days: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each sale day's rate as the reference fills it: from earlier sale days only.
+    """Each sale day's rate as the legacy pipeline fills it: from earlier sale days only.
 
     A day takes the open of the first day of its gap group, which is the latest
     sale day on or before it that has a stored rate.  A rate on a day with no sale

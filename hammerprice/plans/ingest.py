@@ -65,7 +65,7 @@ def ingest_id_batches(id_files: DataFrame, item_pages: DataFrame, store: DataFra
 def dead_letter_ids(id_files: DataFrame, store: DataFrame, ingested: DataFrame, min_count: int = 2) -> DataFrame:
     """Requested ids not stored after ingest, dated by the latest batch file.
 
-    As the reference reconciles, rows appear only when at least ``min_count`` ids
+    As the legacy reconciliation does, rows appear only when at least ``min_count`` ids
     are missing.
     """
     requested = dc.read_id_feed_bodies(id_files).select("auction_id").where(F.col("auction_id").isNotNull()).distinct()

@@ -230,7 +230,7 @@ def sellable_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def median_price_by_product_condition(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact reference median (nulls counted, sorted last) per product and condition."""
+    """Exact legacy median (nulls counted, sorted last) per product and condition."""
     m = md.exact_median(_sellable(Tables(spark, base_dir)), ["card_id", "condition"], "final_price_usd", "last")
     return m.select("card_id", "condition", F.col("n_all").alias("n_sales"), F.col("median").alias("median_usd"))
 
@@ -277,7 +277,7 @@ def sales_with_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def outlier_filter_below(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sales under the outlier threshold (the reference's filter as written)."""
+    """Sales under the outlier threshold (the legacy filter as written)."""
     return bl.filter_by_baseline(_with_baseline(Tables(spark, base_dir)), keep="below")
 
 
@@ -298,9 +298,9 @@ def rolling_median_prices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The flagship price history with the reference's rules."""
+    """The flagship price history with the legacy pipeline's rules."""
     t = Tables(spark, base_dir)
-    return ph.price_history(t.listings, t.rates, _dictionary(t), ph.REFERENCE_RULES)
+    return ph.price_history(t.listings, t.rates, _dictionary(t), ph.LEGACY_RULES)
 
 
 def price_history_corrected(spark: SparkSession, base_dir: str) -> DataFrame:

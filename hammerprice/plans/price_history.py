@@ -37,7 +37,7 @@ HISTORY_ORDER = ["card_id", "condition", "date", "auction_id"]
 
 @dataclass(frozen=True)
 class HistoryOptions:
-    """Switches between the reference's rules and the corrected ones.
+    """Switches between the legacy pipeline's rules and the corrected ones.
 
     ``rate_mode``: ``observed`` carries rates from earlier sale days only;
     ``asof`` uses every stored rate.  ``baseline_nulls``: ``last`` counts null
@@ -50,7 +50,7 @@ class HistoryOptions:
     keep: str = "below"
 
 
-REFERENCE_RULES = HistoryOptions()
+LEGACY_RULES = HistoryOptions()
 CORRECTED_RULES = HistoryOptions(rate_mode="asof", baseline_nulls="ignore", keep="at_or_above")
 
 
@@ -109,7 +109,7 @@ def sellable_from_listings(
     return materialize(sellable, "sellable") if materialized else sellable
 
 
-def kept_sales(sellable: DataFrame, options: HistoryOptions = REFERENCE_RULES) -> DataFrame:
+def kept_sales(sellable: DataFrame, options: HistoryOptions = LEGACY_RULES) -> DataFrame:
     """Sales that pass the outlier filter against their filled monthly baseline."""
     baselines = monthly_baseline_median(sellable, nulls=options.baseline_nulls)
     filled = filled_monthly_baselines(observed_product_months(sellable), baselines)
@@ -131,7 +131,7 @@ def history_from_kept(kept: DataFrame) -> DataFrame:
     )
 
 
-def price_history_from_sellable(sellable: DataFrame, options: HistoryOptions = REFERENCE_RULES, ordered: bool = True) -> DataFrame:
+def price_history_from_sellable(sellable: DataFrame, options: HistoryOptions = LEGACY_RULES, ordered: bool = True) -> DataFrame:
     """The price history of a set of sellable sales (carrying ``scrape_time``)."""
     history = history_from_kept(kept_sales(sellable, options))
     return history.orderBy(*HISTORY_ORDER) if ordered else history
@@ -141,7 +141,7 @@ def price_history(
     raw: DataFrame,
     rates: DataFrame,
     dictionary: Dictionary,
-    options: HistoryOptions = REFERENCE_RULES,
+    options: HistoryOptions = LEGACY_RULES,
     ordered: bool = True,
 ) -> DataFrame:
     """The flagship: rolling median USD price per product and condition for every surviving sale."""

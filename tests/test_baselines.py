@@ -40,8 +40,8 @@ def test_null_baseline_blocks_until_next_and_ignore_mode_fills(spark):
         [_sale("jan", (2023, 1), "4", 100), _sale("sep", (2023, 9), None, 100), _sale("oct", (2023, 10), "7", 50)], SALES
     )
     observed = bl.observed_product_months(sales)
-    reference = {r.month.month for r in bl.filled_monthly_baselines(observed, bl.monthly_baseline_median(sales)).collect()}
-    assert reference == {1}
+    legacy = {r.month.month for r in bl.filled_monthly_baselines(observed, bl.monthly_baseline_median(sales)).collect()}
+    assert legacy == {1}
     ignoring = bl.filled_monthly_baselines(observed, bl.monthly_baseline_median(sales, nulls="ignore")).collect()
     assert {r.month.month: r.baseline for r in ignoring} == {1: Decimal("4.000"), 9: Decimal("4.000"), 10: Decimal("4.000")}
 

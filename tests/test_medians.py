@@ -19,7 +19,7 @@ def _median(values):
     return (values[(n - 1) // 2] + values[n // 2]) / 2
 
 
-def test_reference_and_standard_median(spark):
+def test_legacy_and_standard_median(spark):
     cases = {
         "a": [1, 2, 9],
         "b": [1, 2, 3, 4],
