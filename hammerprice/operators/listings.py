@@ -259,3 +259,25 @@ FROM ({PARSE_AMOUNTS_SQL})
 LISTING_HIGH_WATER_MARK_SQL = """
 SELECT max(scrape_time) AS max_scrape_time, CAST(max(scrape_time) AS DATE) AS mark_date FROM auction_listings
 """
+
+NORMALIZE_TITLES_SQL = f"""
+SELECT auction_id,
+       translate(upper(title), '０１２３４５６７８９ＡＢＣＤＥＦＧＨＩＪＫＬＭＮＯＰＱＲＳＴＵＶＷＸＹＺ',
+                 '0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS title
+FROM ({CURRENT_LISTINGS_SQL})
+"""
+
+PARSE_LISTING_TIMES_SQL = f"""
+SELECT auction_id,
+       try_strptime(left(auction_start, 10) || ' ' || right(auction_start, 5), '%Y.%m.%d %H:%M') AS auction_start,
+       try_strptime(left(auction_end, 10) || ' ' || right(auction_end, 5), '%Y.%m.%d %H:%M') AS auction_end
+FROM ({CURRENT_LISTINGS_SQL})
+"""
+
+FLAG_DELETION_CATEGORY_SQL = f"""
+SELECT auction_id,
+       CASE WHEN categories IS NULL THEN NULL
+            ELSE contains(list_last(string_split(regexp_replace(regexp_replace(categories, '^\\{{', ''), '\\}}$', ''), ',')),
+                          '【削除予定】') END AS flag
+FROM ({CURRENT_LISTINGS_SQL})
+"""

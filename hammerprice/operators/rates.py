@@ -131,3 +131,9 @@ RANK_RATE_DATES_SQL = """
 SELECT date, open, CAST(row_number() OVER (ORDER BY date) AS INTEGER) AS rank
 FROM (SELECT DISTINCT date, open FROM yen_rates WHERE date IS NOT NULL)
 """
+
+DAILY_RATES_ASOF_SQL = f"""
+WITH days AS ({OBSERVED_SALE_DAYS_SQL}),
+     r AS (SELECT date, min(open) AS open FROM yen_rates WHERE date IS NOT NULL AND open IS NOT NULL GROUP BY date)
+SELECT days.sale_date, r.open AS usd_yen_rate FROM days ASOF LEFT JOIN r ON days.sale_date >= r.date
+"""

@@ -21,6 +21,10 @@ CASES = {
     "rank_rate_dates": rates.RANK_RATE_DATES_SQL,
     "item_request_urls": discovery.ITEM_REQUEST_URLS_SQL,
     "read_id_feed_files": discovery.READ_ID_FEED_FILES_SQL,
+    "normalize_titles": listings.NORMALIZE_TITLES_SQL,
+    "parse_listing_times": listings.PARSE_LISTING_TIMES_SQL,
+    "flag_deletion_category": listings.FLAG_DELETION_CATEGORY_SQL,
+    "daily_rates_asof": rates.DAILY_RATES_ASOF_SQL,
 }
 
 
