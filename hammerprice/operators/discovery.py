@@ -183,3 +183,12 @@ SELECT file_id, file_name, CAST(pos AS INTEGER) AS pos, ids[pos] AS auction_id
 FROM (SELECT file_id, file_name, ids, unnest(range(1, len(ids) + 1)) AS pos
       FROM (SELECT file_id, file_name, from_json(body, '["VARCHAR"]') AS ids FROM id_batch_files))
 """
+
+_WHITE = r"[\s\x{0B}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+SEARCH_REQUEST_URLS_SQL = f"""
+SELECT search_term,
+       'https://auction.example/closedsearch/closedsearch?va='
+         || replace(regexp_replace(search_term, '^{_WHITE}+|{_WHITE}+$', '', 'g'), ' ', '+')
+         || '&b=1&n=100&select=6&min=100' AS url
+FROM search_cursors
+"""

@@ -281,3 +281,16 @@ SELECT auction_id,
                           '【削除予定】') END AS flag
 FROM ({CURRENT_LISTINGS_SQL})
 """
+
+VALIDATE_LISTINGS_SQL = """
+SELECT id, auction_id, list_filter([
+         CASE WHEN all_images IS NULL THEN 'all_images_null' END,
+         CASE WHEN auction_id IS NULL THEN 'auction_id_null' END,
+         CASE WHEN categories IS NULL THEN 'categories_null' END,
+         CASE WHEN auction_id IS NOT NULL AND n_auction > 1 THEN 'duplicate_auction_id' END,
+         CASE WHEN id IS NOT NULL AND n_id > 1 THEN 'duplicate_id' END,
+         CASE WHEN title IS NULL THEN 'title_null' END,
+         CASE WHEN length(title) > 1000 THEN 'title_too_long' END], lambda x: x IS NOT NULL) AS violations
+FROM (SELECT *, count(*) OVER (PARTITION BY id) AS n_id, count(*) OVER (PARTITION BY auction_id) AS n_auction
+      FROM auction_listings)
+"""

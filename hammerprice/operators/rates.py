@@ -137,3 +137,19 @@ WITH days AS ({OBSERVED_SALE_DAYS_SQL}),
      r AS (SELECT date, min(open) AS open FROM yen_rates WHERE date IS NOT NULL AND open IS NOT NULL GROUP BY date)
 SELECT days.sale_date, r.open AS usd_yen_rate FROM days ASOF LEFT JOIN r ON days.sale_date >= r.date
 """
+
+RATE_GAP_GROUPS_SQL = f"""
+WITH days AS ({OBSERVED_SALE_DAYS_SQL}), ranks AS ({RANK_RATE_DATES_SQL})
+SELECT sale_date, CAST(coalesce(rank, 0) AS INTEGER) AS rate_rank,
+       CAST(sum(coalesce(rank, 0)) OVER (ORDER BY sale_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
+         AS gap_group
+FROM days LEFT JOIN ranks ON days.sale_date = ranks.date
+"""
+
+DAILY_RATES_OBSERVED_SQL = f"""
+WITH g AS ({RATE_GAP_GROUPS_SQL}), ranks AS ({RANK_RATE_DATES_SQL})
+SELECT sale_date,
+       CASE WHEN gap_group > 0 THEN max(CASE WHEN rate_rank > 0 THEN open END) OVER (PARTITION BY gap_group) END
+         AS usd_yen_rate
+FROM g LEFT JOIN ranks ON g.sale_date = ranks.date
+"""

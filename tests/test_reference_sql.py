@@ -25,6 +25,10 @@ CASES = {
     "parse_listing_times": listings.PARSE_LISTING_TIMES_SQL,
     "flag_deletion_category": listings.FLAG_DELETION_CATEGORY_SQL,
     "daily_rates_asof": rates.DAILY_RATES_ASOF_SQL,
+    "validate_listings": listings.VALIDATE_LISTINGS_SQL,
+    "rate_gap_groups": rates.RATE_GAP_GROUPS_SQL,
+    "daily_rates_observed": rates.DAILY_RATES_OBSERVED_SQL,
+    "search_request_urls": discovery.SEARCH_REQUEST_URLS_SQL,
 }
 
 
