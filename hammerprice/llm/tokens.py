@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
+from unicodedata import is_normalized
 
 import numpy as np
 
 from hammerprice.llm.worker_state import kept
 
-_MAX_WORDS = 700_000
+_MAX_WORDS = 1_000_000
 _JOINED_PUNCTUATION = (b".", b",")
 
 
@@ -50,7 +52,7 @@ def _splits_at_space(definition: dict) -> bool:
 
 
 def _keeps_plain_words(definition: dict) -> bool:
-    """True if a word of ASCII letters reaches the merges as it is, but in lower case."""
+    """True if a word of letters reaches the merges whole: lower-cased, composed, and as bytes."""
     steps = (definition.get("normalizer") or {}).get("normalizers", [])
     pre = definition["pre_tokenizer"].get("pretokenizers", [])
     return (
@@ -64,6 +66,11 @@ def _keeps_plain_words(definition: dict) -> bool:
     )
 
 
+def _is_plain(word: str) -> bool:
+    """True for letters that lower-casing and composing leave alone."""
+    return word.isalpha() and word == word.lower() and is_normalized("NFC", word)
+
+
 class WordEncoder(dict):
     """UTF-8 word -> its ids as little-endian 32-bit integers, filled on first use."""
 
@@ -71,24 +78,31 @@ class WordEncoder(dict):
         super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a worker per core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         tokenizer, parts = Tokenizer.from_str(definition), json.loads(definition)
         self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
         self._by_word = _splits_at_space(parts)
         self._plain = self._by_word and _keeps_plain_words(parts)
+        self._as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
     def _ids(self, text: bytes) -> bytes:
         return np.array(self._encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _merged(self, letters: str) -> bytes:
+        return array("I", [t.id for t in self._merge(letters)]).tobytes()
+
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= _MAX_WORDS:
             self.clear()
         stem = word[:-1]
-        if word.endswith(_JOINED_PUNCTUATION) and stem.isalnum():  # ASCII letters and digits end before it
+        if word.endswith(_JOINED_PUNCTUATION) and stem.decode("utf-8", "replace").isalnum():  # these end before it
             ids = self[stem] + self[word[-1:]]
         elif self._plain and word.isalpha():
             low = word.lower()
-            ids = self[low] if low != word else np.array([t.id for t in self._merge(word.decode())], "<u4").tobytes()
+            ids = self[low] if low != word else self._merged(word.decode())
+        elif self._plain and _is_plain(text := word.decode("utf-8", "replace")):
+            ids = self._merged(self._as_bytes(text)[0][0])
         else:
             ids = self._ids(word)
         self[word] = ids
