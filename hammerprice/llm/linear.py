@@ -51,9 +51,9 @@ def fit(
     total = max(1, int(used.sum()))
     for _ in range(_STEPS):
         sparse, solid = weights[: len(chosen)], weights[len(chosen) :]
-        guess = logistic(np.bincount(rows, sparse[columns], sample.count) + dense @ solid)
+        guess = logistic(np.bincount(rows, sparse[columns], sample.count) + np.einsum("ij,j", dense, solid))
         error = np.where(used, guess - label, 0) / total
-        slope = np.concatenate([np.bincount(columns, error[rows], len(chosen)), dense.T @ error]) + penalty * weights
+        slope = np.concatenate([np.bincount(columns, error[rows], len(chosen)), np.einsum("ij,i", dense, error)]) + penalty * weights
         size += slope**2
         weights = weights - _RATE * slope / np.sqrt(size)
     out = np.zeros(dims)
@@ -63,7 +63,7 @@ def fit(
 
 def predict(sample: Sample, extra: np.ndarray, weights: np.ndarray, dense: np.ndarray) -> np.ndarray:
     columns = np.column_stack([extra, np.ones(sample.count)])
-    return logistic(np.bincount(sample.row, weights[sample.feature], sample.count) + columns @ dense)
+    return logistic(np.bincount(sample.row, weights[sample.feature], sample.count) + np.einsum("ij,j", columns, dense))
 
 
 def fit_chain(sample: Sample, labels: list[np.ndarray], dims: int, folds: int = 5) -> list[tuple[np.ndarray, np.ndarray]]:

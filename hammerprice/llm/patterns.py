@@ -68,7 +68,7 @@ def _linear_program(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> tup
         if value <= 1 + _GAP or used.sum() <= (1 + _GAP) * full:
             break
         pattern = np.where(prices[sizes] > 0, pattern[sizes], 0)  # sizes without value only stand for slack
-        column = inverse @ pattern
+        column = np.einsum("ij,j", inverse, pattern.astype(float))  # too small to gain from threads
         grows = column > 1e-9
         steps = np.full(len(column), np.inf)
         steps[grows] = np.maximum(used[grows], 0) / column[grows]
