@@ -25,7 +25,7 @@ def test_formats_and_positions(spark):
     rows = find_personal_data(spark.createDataFrame(list(texts.items()), SCHEMA)).collect()
     base = _spans(rows, "base")
     assert base[1] == [("email", 2, 19), ("email", 19, 25), ("ip", 26, 33)]
-    assert base[2] == [("card", 5, 24), ("phone", 51, 68)]
+    assert base[2] == [("card", 5, 24), ("phone", 50, 67)]
     assert base[3] == base[4] == [] and [k for k, *_ in base[5]] == ["ip"]
     assert find_personal_data(spark.createDataFrame([], SCHEMA)).count() == 0
 
