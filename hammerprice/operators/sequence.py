@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hammerprice.operators.sizing import broadcast_if_small
+from hammerprice.session import materialize
 
 
 def dense_sequence(df: DataFrame, order: list, out: str = "n", start: int = 1) -> DataFrame:
@@ -13,9 +14,11 @@ def dense_sequence(df: DataFrame, order: list, out: str = "n", start: int = 1) -
 
     The frame is range-partitioned by the order, each partition numbers its own
     rows, and per-partition row counts (one row per partition) give the offsets.
-    The order must be total for the numbering to be deterministic.
+    The partitioned rows are written once: range bounds come from a sample, so counts
+    and numbers taken from two evaluations could disagree and lose rows.  The order must
+    be total for the numbering to be deterministic.
     """
-    ordered = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    ordered = materialize(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "ranges")
     local = ordered.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     )

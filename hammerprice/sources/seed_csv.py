@@ -44,6 +44,7 @@ def load_seed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
+        .option("nullValue", "\x00")  # no field holds it, so a quoted empty field stays a text
         .option("multiLine", True)
         .option("encoding", "UTF-8")
         .option("enforceSchema", True)

@@ -55,3 +55,22 @@ def test_seed_csv_round_trip_with_doubled_quotes(spark, scratch):
     back = {r.id: r for r in seed_csv.read_rules_csv(spark, path).collect()}
     assert back[1].card_name == "Abyss, Alt" and back[1].tag_combinations == ["A", "B"] and back[1].tag_exclusions is None
     assert back[2].tag_combinations == ["A", "B"] and back[2].tag_exclusions == ["Z"] and back[2].card_value is None
+
+
+def test_sequence_numbers_wide_rows_without_gap_or_loss(spark):
+    from pyspark.sql import functions as F
+
+    from hammerprice.operators.sequence import dense_sequence
+
+    rows = spark.range(200_000).select(F.xxhash64("id").alias("key"), F.repeat(F.lit("wide "), 30).alias("text"))
+    found = dense_sequence(rows, ["key"]).agg(F.count("*"), F.countDistinct("n"), F.min("n"), F.max("n")).first()
+    assert tuple(found) == (200_000, 200_000, 1, 200_000)
+
+
+def test_quoted_empty_seed_field_is_text(spark, scratch):
+    from hammerprice.sources.seed_csv import load_seed_csv
+
+    with open(f"{scratch}/seed.csv", "w") as f:
+        f.write('a,b,c\n1,"",x\n2,,y\n')
+    rows = load_seed_csv(spark, f"file://{scratch}/seed.csv", "a int, b string, c string").collect()
+    assert [tuple(r) for r in rows] == [(1, "", "x"), (2, None, "y")]
