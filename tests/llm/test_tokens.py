@@ -99,8 +99,8 @@ def test_totals_follow_inserts_revisions_and_deletes(spark, scratch):
         "1": [(None, ("a", "en", "one two")), (None, ("a", "en", None)), (None, (None, "en", "three")), (None, None)],
         "2": [(("a", "en", "one two"), ("b", "en", "one two four")), ((None, "en", "three"), None)],
     }
-    for name in ("1", "2", "1"):
+    for name, is_new in (("1", True), ("2", True), ("1", False)):
         applied = totals.apply(name, spark.createDataFrame(batches[name], kind), default_tokenizer_path(), "v1")
-        assert applied == (name == "2" or applied)
+        assert applied == is_new
     rows = {(r.source, r.lang, r.tokenizer): (r.documents, r.tokens) for r in totals.totals().collect()}
     assert rows == {("a", "en", "v1"): (1, 0), ("b", "en", "v1"): (1, len(_whole("one two four")))}
