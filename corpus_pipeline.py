@@ -21,6 +21,12 @@ from hammerprice.session import materialize
 from hammerprice.sources.tables import read_table
 
 
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` without the ids found; dealt by id at any size, as the ids grow with the corpus."""
+    ids = found.select(F.col("id").alias("doc_id")).hint("shuffle_hash")
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier chain, fitted on the labelled ones, does not find toxic."""
     score = toxicity_chain(docs, read_table(spark, sf_dir, "labels"))
@@ -36,13 +42,13 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
     others = near_duplicates(docs, shingle_words=4, max_bits=4).where("id <> component")
-    return docs.join(others.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, others)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no window of ten words of a benchmark item."""
     found = overlaps(docs, read_table(spark, sf_dir, "benchmark"), window_words=10).where(F.size("items") > 0)
-    return docs.join(found.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, found)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
