@@ -3,7 +3,8 @@
 A change gives a document as it was and as it is now: nothing before for an insert,
 nothing after for a delete, both for a revision.  A batch becomes a small table of
 additive differences and is committed once under its name, so a replayed batch changes
-nothing.  Totals are the sums of the committed differences; no text is read again.
+nothing.  Totals are the sums of the committed differences; changes carry token counts,
+so each text is read once and never shuffled.
 """
 
 from __future__ import annotations
@@ -20,18 +21,19 @@ from hammerprice.operators.store import VersionedTable
 _TOTALS = "source string, lang string, tokenizer string, documents bigint, tokens bigint"
 
 
-def token_counts(rows: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame:
-    """``rows`` of ``source, lang, sign`` and a text, with ``n_tokens`` in place of the text (null text: 0)."""
+def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id, source, lang, n_tokens`` of every row of ``docs`` (null and empty texts: 0)."""
     definition = tokenizer_json(tokenizer)
+    kept = ["id", "source", "lang"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(definition).encode
         for batch in batches:
             n = pa.array([len(encode(t.as_py())) // 4 for t in batch.column("text")], pa.int64())
-            yield pa.record_batch([*(batch.column(c) for c in ("source", "lang", "sign")), n], names=["source", "lang", "sign", "n_tokens"])
+            yield pa.record_batch([*(batch.column(c) for c in kept), n], names=[*kept, "n_tokens"])
 
-    plain = rows.select("source", "lang", "sign", F.col(text_col).cast("binary").alias("text"))
-    return plain.mapInArrow(count, "source string, lang string, sign int, n_tokens bigint")
+    plain = docs.select(F.col(id_col).cast("bigint").alias("id"), "source", "lang", F.col(text_col).cast("binary").alias("text"))
+    return plain.mapInArrow(count, "id bigint, source string, lang string, n_tokens bigint")
 
 
 class TokenTotals:
@@ -40,12 +42,13 @@ class TokenTotals:
     def __init__(self, spark: SparkSession, folder: str):
         self._batches = VersionedTable(spark, folder)
 
-    def apply(self, batch: str, changes: DataFrame, tokenizer: str, version: str) -> bool:
+    def apply(self, batch: str, changes: DataFrame, version: str) -> bool:
         """Commit one batch; False, with nothing read or written, if ``batch`` is committed already.
 
-        ``changes`` has two structs, ``before`` and ``after``, each of ``source, lang, text``
-        or null.  Null sources and languages are keys like any other; a null text counts as
-        a document of no tokens; a change that is null on both sides changes nothing.
+        ``changes`` has two structs, ``before`` and ``after``, each of ``source, lang,
+        n_tokens`` as ``token_counts`` gives them for tokenizer ``version``, or null.  Null
+        sources and languages are keys like any other; a null count adds a document of no
+        tokens; a change that is null on both sides changes nothing.
         """
         if self._batches.has(batch):
             return False
@@ -57,11 +60,10 @@ class TokenTotals:
                 )
             ).alias("side")
         ).where("side.doc is not null")
-        rows = sides.select("side.doc.source", "side.doc.lang", "side.doc.text", "side.sign")
         differences = (
-            token_counts(rows, tokenizer)
+            sides.select("side.doc.source", "side.doc.lang", "side.doc.n_tokens", "side.sign")
             .groupBy("source", "lang")
-            .agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("n_tokens")).alias("tokens"))
+            .agg(F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.coalesce("n_tokens", F.lit(0))).alias("tokens"))
             .select("source", "lang", F.lit(version).alias("tokenizer"), "documents", "tokens")
         )
         return self._batches.append(differences, batch)

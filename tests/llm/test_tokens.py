@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from hammerprice.llm.packing import pack_documents
 from hammerprice.llm.patterns import cutting_patterns
 from hammerprice.llm.token_files import TokenFile, read_token_files, write_token_files
-from hammerprice.llm.token_totals import TokenTotals
+from hammerprice.llm.token_totals import TokenTotals, token_counts
 from hammerprice.llm.tokens import default_tokenizer_path, tokenizer_json, word_encoder
 
 ODD = ["I'm don't'll 's A.B. ... é.. été, ΣΑΣ x̂ a  ̈d 12.5, 3,000.", "<|endoftext|> x<|ENDOFTEXT|>.", "\x0b　Été  STRASSE ß"]
@@ -92,15 +92,18 @@ def test_patterns_place_all_pieces_with_little_waste():
 
 @needs_tokenizer
 def test_totals_follow_inserts_revisions_and_deletes(spark, scratch):
-    image = "struct<source:string,lang:string,text:string>"
+    texts = [(1, "a", "en", "one two"), (2, "a", "en", None), (3, None, "en", "three"), (4, "b", "en", "one two four")]
+    docs = spark.createDataFrame(texts, "doc_id bigint, source string, lang string, text string")
+    counts = {r.id: (r.source, r.lang, r.n_tokens) for r in token_counts(docs, default_tokenizer_path()).collect()}
+    assert {i: n for i, (_, _, n) in counts.items()} == {i: len(_whole(text)) for i, _, _, text in texts}
+    image = "struct<source:string,lang:string,n_tokens:bigint>"
     kind = f"before {image}, after {image}"
     totals = TokenTotals(spark, f"{scratch}/totals")
     batches = {
-        "1": [(None, ("a", "en", "one two")), (None, ("a", "en", None)), (None, (None, "en", "three")), (None, None)],
-        "2": [(("a", "en", "one two"), ("b", "en", "one two four")), ((None, "en", "three"), None)],
+        "1": [(None, counts[1]), (None, counts[2]), (None, counts[3]), (None, ("c", None, None)), (None, None)],
+        "2": [(counts[1], counts[4]), (counts[3], None)],
     }
     for name, is_new in (("1", True), ("2", True), ("1", False)):
-        applied = totals.apply(name, spark.createDataFrame(batches[name], kind), default_tokenizer_path(), "v1")
-        assert applied == is_new
+        assert totals.apply(name, spark.createDataFrame(batches[name], kind), "v1") == is_new
     rows = {(r.source, r.lang, r.tokenizer): (r.documents, r.tokens) for r in totals.totals().collect()}
-    assert rows == {("a", "en", "v1"): (1, 0), ("b", "en", "v1"): (1, len(_whole("one two four")))}
+    assert rows == {("a", "en", "v1"): (1, 0), ("b", "en", "v1"): (1, counts[4][2]), ("c", None, "v1"): (1, 0)}
