@@ -51,6 +51,21 @@ def _starting_patterns(sizes: np.ndarray, wanted: np.ndarray, capacity: int) ->
     return columns
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """Gauss-Jordan elimination without the linear-algebra library, whose thread pool can
+    stall in a process that has started a JVM."""
+    n = len(matrix)
+    both = np.hstack([matrix, np.eye(n)])
+    for k in range(n):
+        pivot = k + int(np.argmax(np.abs(both[k:, k])))
+        both[[k, pivot]] = both[[pivot, k]]
+        both[k] /= both[k, k]
+        factors = both[:, k].copy()
+        factors[k] = 0
+        both -= np.multiply.outer(factors, both[k])
+    return both[:, n:]
+
+
 def _linear_program(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Patterns (rows, by position in ``sizes``) and how often to use each, fractions allowed.
 
@@ -58,9 +73,9 @@ def _linear_program(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> tup
     more than a small part, or when they are all but full.
     """
     patterns = _starting_patterns(sizes, wanted, capacity)
-    inverse = np.linalg.inv(patterns)
-    used = inverse @ wanted
-    full = sizes @ wanted / capacity
+    inverse = _inverse(patterns)
+    used = np.einsum("ij,j", inverse, wanted)
+    full = (sizes * wanted).sum() / capacity
     for _ in range(20 * len(sizes)):
         prices = np.zeros(capacity + 1)
         prices[sizes] = np.maximum(inverse.sum(0), 0)
@@ -68,7 +83,7 @@ def _linear_program(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> tup
         if value <= 1 + _GAP or used.sum() <= (1 + _GAP) * full:
             break
         pattern = np.where(prices[sizes] > 0, pattern[sizes], 0)  # sizes without value only stand for slack
-        column = np.einsum("ij,j", inverse, pattern.astype(float))  # too small to gain from threads
+        column = np.einsum("ij,j", inverse, pattern.astype(float))
         grows = column > 1e-9
         steps = np.full(len(column), np.inf)
         steps[grows] = np.maximum(used[grows], 0) / column[grows]
