@@ -23,7 +23,7 @@ from hammerprice.sources.tables import read_table
 
 def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``docs`` without the ids found; dealt by id at any size, as the ids grow with the corpus."""
-    ids = found.select(F.col("id").alias("doc_id")).hint("shuffle_hash")
+    ids = found.select(F.col("id").alias("doc_id")).hint("merge")
     return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
 
 

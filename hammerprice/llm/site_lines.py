@@ -70,8 +70,8 @@ def remove_site_boilerplate(
         .groupBy("id")
         .agg(F.collect_set("line").alias("cut"))
     )
-    # Texts are dealt by id once at any size; the side with the cuts is the one held in memory.
-    joined = docs.alias("d").join(cuts.hint("shuffle_hash").alias("c"), F.col(f"d.{id_col}") == F.col("c.id"), "left")
+    # Texts are dealt by id once at any size, and neither side is held in memory.
+    joined = docs.alias("d").join(cuts.hint("merge").alias("c"), F.col(f"d.{id_col}") == F.col("c.id"), "left")
     lines, cut = F.split(F.col(f"d.{text_col}"), "\n"), F.col("c.cut")
     kept = F.filter(lines, lambda line: ~F.array_contains(cut, F.xxhash64(line)))
     text = F.when(cut.isNull(), F.col(f"d.{text_col}")).otherwise(F.array_join(kept, "\n"))
