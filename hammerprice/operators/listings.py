@@ -57,13 +57,15 @@ TITLE_MAX_CHARS = 1000
 def current_listings(raw: DataFrame, key: str = "auction_id", order: str = "id") -> DataFrame:
     """One row per ``key``: the stored copy with the smallest ``order`` value wins.
 
-    Written as a grouped ``min`` over a struct led by ``order``, so each task keeps
-    one candidate per key before the shuffle (a hot key costs one row per task, not
-    all of its copies).  Whole repeated rows collapse to one.
+    Each task keeps one candidate per key before the shuffle (a hot key costs one row
+    per task, not all of its copies).  Every column is an aggregate of its own, so
+    columns that a query does not use are neither read nor shuffled.  A null
+    ``order`` comes first; whole repeated rows collapse to one.
     """
     others = [c for c in raw.columns if c not in (key, order)]
-    best = raw.groupBy(key).agg(F.min(F.struct(order, *others)).alias("_first"))
-    return best.select(*[F.col(key) if c == key else F.col(f"_first.{c}").alias(c) for c in raw.columns])
+    first = F.struct(order)
+    best = raw.groupBy(key).agg(*[F.min_by(c, first).alias(c) for c in (order, *others)])
+    return best.select(*raw.columns)
 
 
 def normalize_titles(df: DataFrame, col: str = "title") -> DataFrame:

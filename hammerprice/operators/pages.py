@@ -88,7 +88,11 @@ class _TreeBuilder(HTMLParser):
             self.current = node.parent
 
     def handle_data(self, data):
-        self.current.children.append(data)
+        siblings = self.current.children
+        if siblings and isinstance(siblings[-1], str):  # the parser splits text at a stray "<"
+            siblings[-1] += data
+        else:
+            siblings.append(data)
 
 
 def parse_html(html: str) -> _Node:
@@ -267,7 +271,7 @@ SCRUBBERS = {
     "price": _strip_commas,
     "tax": _scrub_tax,
     "bids": _scrub_bids,
-    "condition": _strip_commas,
+    "condition": strip_unicode_space,
     "auction_start": _scrub_time,
     "auction_end": _scrub_time,
 }

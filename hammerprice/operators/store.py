@@ -106,12 +106,16 @@ class VersionedTable:
         """Add ``df`` as part ``part``; False (nothing written) if already committed."""
         return self.replace(df, part)
 
+    def version(self, name: str) -> DataFrame:
+        """One committed version."""
+        return self.spark.read.parquet(f"{self.root}/v-{name}")
+
     def latest(self, schema=None) -> DataFrame | None:
         """The newest committed version, or None (or an empty frame of ``schema``)."""
         names = self._committed()
         if not names:
             return self.spark.createDataFrame([], schema) if schema is not None else None
-        return self.spark.read.parquet(f"{self.root}/v-{names[-1]}")
+        return self.version(names[-1])
 
     def all_parts(self, schema) -> DataFrame:
         """Every committed part, unioned (an empty frame of ``schema`` when none)."""

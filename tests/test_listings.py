@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from hammerprice.plans import jobs
 from hammerprice.functions import fold_title
 from hammerprice.operators import listings as ls
 
@@ -93,3 +94,9 @@ def test_incremental_slice_redoes_the_last_day(spark):
     assert [r.id for r in ls.incremental_slice(source, mark).collect()] == [2]
     assert ls.incremental_slice(source, None).count() == 3
     assert ls.high_water_mark(source.limit(0)).first() == (None, None)
+
+
+def test_unused_columns_are_not_read(spark, small_dir):
+    days = jobs.observed_sale_days(spark, small_dir)
+    scan = next(line for line in days._jdf.queryExecution().toString().splitlines() if "ReadSchema" in line)
+    assert sorted(c.split(":")[0] for c in scan.split("struct<")[1].split(">")[0].split(",")) == ["auction_end", "auction_id", "id"]
