@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hammerprice.llm.benchmark_overlap import overlaps
-from hammerprice.llm.packing import piece_index
+from hammerprice.llm.packing import pack_documents
 from hammerprice.llm.simhash import near_duplicates
 from hammerprice.llm.site_lines import remove_site_boilerplate
+from hammerprice.llm.tokens import default_tokenizer_path
 from hammerprice.llm.toxicity import is_toxic, toxicity_chain
 from hammerprice.session import materialize
 from hammerprice.sources.tables import read_table
@@ -52,8 +53,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sequences of 2,048 tokens, as the pieces of documents that fill them."""
-    return piece_index(docs, capacity=2048)
+    """Sequences of 2,048 tokens, as the pieces of documents that fill them, with their token ids."""
+    return pack_documents(docs, default_tokenizer_path(), capacity=2048)
 
 
 STAGES = [

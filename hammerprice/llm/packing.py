@@ -145,14 +145,6 @@ def pack_documents(
 
 
 def packed_piece_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Pack the ``documents`` table into sequences of 2,048 tokens and list the pieces with checksums."""
-    return piece_index(read_table(spark, folder, "documents"))
-
-
-def piece_index(docs: DataFrame, capacity: int = 2048) -> DataFrame:
-    """The pieces of ``docs`` with a checksum in place of their ids."""
-    made = token_pieces(docs, default_tokenizer_path(), end_id=1, capacity=capacity)
-    pieces = materialize(made.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
-    return place_pieces(pieces, capacity).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    """Pack the ``documents`` table into sequences of 2,048 tokens and list the pieces with checksums of their ids."""
+    packed = pack_documents(read_table(spark, folder, "documents"), default_tokenizer_path(), capacity=2048)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from hammerprice.llm.packing import pack_documents
 from hammerprice.llm.patterns import cutting_patterns
 from hammerprice.llm.token_files import TokenFile, read_token_files, write_token_files
@@ -76,6 +77,15 @@ def test_every_id_is_packed_once(spark):
     assert pack_documents(spark.createDataFrame([], SCHEMA), default_tokenizer_path()).count() == 0
 
 
+@needs_tokenizer
+def test_pipeline_sequences_hold_their_tokens(spark, scratch):
+    pieces = corpus_pipeline.pack(spark, spark.createDataFrame(DOCS, SCHEMA), scratch).collect()
+    texts = {3: ODD[0], 1: DOCS[1][1], 5: ""}
+    for key, text in texts.items():
+        ids = b"".join(p.ids for p in sorted(pieces, key=lambda p: p.start) if p.doc_id == key)
+        assert np.frombuffer(ids, "<u4").tolist() == [*_whole(text), 1]
+
+
 def test_patterns_place_all_pieces_with_little_waste():
     rng = np.random.default_rng(7)
     histogram = dict(Counter(np.minimum(rng.geometric(0.02, 5000), 128).tolist()))
