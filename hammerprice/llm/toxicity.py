@@ -71,15 +71,17 @@ def toxicity_chain(
     or more rows per ``doc_id`` (any that holds counts; null does not hold).  At most
     ``sample_rows`` labelled documents are fitted.  Null and empty texts have no features
     and get the base rate; repeated rows get equal scores; without labelled documents, as
-    with empty tables, all probabilities are 0.5.
+    with empty tables, nothing is known and all probabilities are null.
     """
     plain = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("binary").alias("text"))
     rows = _labelled_sample(plain, labels, categories, sample_rows)
-    sample = Sample([np.frombuffer(r["features"], "<i4") for r in rows])
-    chain = fit_chain(sample, [np.array([r[c] for r in rows], bool) for c in categories], _DIMS) if rows else []
     names = list(categories)
+    if not rows:
+        return lambda text: F.struct(*[F.lit(None).cast("double").alias(n) for n in names])
+    sample = Sample([np.frombuffer(r["features"], "<i4") for r in rows])
+    chain = fit_chain(sample, [np.array([r[c] for r in rows], bool) for c in categories], _DIMS)
     # Only features that some model uses travel to the workers.
-    used = np.flatnonzero(np.any([w != 0 for w, _ in chain], axis=0)) if chain else np.zeros(0, np.int64)
+    used = np.flatnonzero(np.any([w != 0 for w, _ in chain], axis=0))
     weights, dense = [w[used] for w, _ in chain], [d for _, d in chain]
 
     def score(texts: list[bytes | None], place: np.ndarray) -> list[np.ndarray]:
@@ -92,7 +94,7 @@ def toxicity_chain(
         for w, d in zip(weights, dense):
             total = np.bincount(pairs // len(used), w[pairs % len(used)], count) if len(used) else np.zeros(count)
             found.append(logistic(total + sum(x * y for x, y in zip(found, d)) + d[-1]))
-        return found or [np.full(count, 0.5)] * len(names)
+        return found
 
     @F.pandas_udf(", ".join(f"{n} double" for n in names))
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -107,8 +109,11 @@ def toxicity_chain(
 
 
 def is_toxic(probability: str) -> Column:
-    """The decision: well below one half, as a missed insult costs more than a second look."""
-    return F.col(probability) >= 0.3
+    """The decision: well below one half, as a missed insult costs more than a second look.
+
+    An unknown (null) probability is no reason to call a text toxic.
+    """
+    return F.coalesce(F.col(probability) >= 0.3, F.lit(False))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import corpus_pipeline
 from hammerprice.llm.neighbours import nearest
 from hammerprice.llm.personal_data import KINDS, find_personal_data
 from hammerprice.llm.toxicity import is_toxic, toxicity_chain
@@ -47,7 +48,15 @@ def test_chain_finds_held_out_toxic_texts(spark):
     assert all(found[k] == (k % 4 == 0) for k in range(300, 400))
     assert found[902] and not found[900] and not found[901]
     untrained = toxicity_chain(docs, labels.limit(0))
-    assert docs.select(untrained("text").alias("p")).where("p.toxic <> 0.5").count() == 0
+    assert docs.select(untrained("text").alias("p")).where("p.toxic is not null").count() == 0
+
+
+def test_documents_stay_when_nothing_is_labelled(spark, scratch):
+    docs = spark.createDataFrame([(1, "plain words about weather"), (2, None), (3, "")], SCHEMA)
+    labels = spark.createDataFrame([(77, 1, 1)], "doc_id bigint, quality int, toxic int")  # of no document here
+    for name, rows in {"none": labels.limit(0), "others": labels}.items():
+        rows.write.parquet(f"{scratch}/{name}/labels.parquet")
+        assert sorted(r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, f"{scratch}/{name}").collect()) == [1, 2, 3]
 
 
 def test_nearest_equals_brute_force(spark):
