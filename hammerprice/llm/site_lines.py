@@ -30,7 +30,8 @@ def widespread_lines(docs: DataFrame, min_sites: int) -> DataFrame:
     lines = _lines(docs)
     spread = materialize(
         lines.groupBy("line")
-        .agg(F.hll_sketch_agg("site", _SKETCH_BITS).alias("sites"), F.min("id").alias("first_id"))
+        # Sketches skip nulls and empty strings, a hash is neither.
+        .agg(F.hll_sketch_agg(F.xxhash64("site"), _SKETCH_BITS).alias("sites"), F.min("id").alias("first_id"))
         .select("line", "first_id", F.hll_sketch_estimate("sites").alias("sites"))
         .where(F.col("sites") >= min_sites * (1 - _MARGIN)),
         "line-spread",
@@ -60,7 +61,7 @@ def remove_site_boilerplate(
     count as one document; an empty table gives an empty table.
     """
     named = docs.select(
-        F.col(id_col).alias("id"), F.coalesce(F.col(site_col).cast("string"), F.lit("")).alias("site"), F.col(text_col).alias("text")
+        F.col(id_col).alias("id"), F.col(site_col).cast("string").alias("site"), F.col(text_col).alias("text")
     ).where("id is not null")
     shared = materialize(widespread_lines(named, min_sites), "shared-lines")
     cuts = (

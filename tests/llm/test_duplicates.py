@@ -101,3 +101,11 @@ def test_shared_lines_stay_in_one_document(spark):
     assert (out[32].text, out[32].removed_lines) == ("last", 2)
     assert out[30].text is None and out[31].text == "" and out[None].text == "menu"
     assert remove_site_boilerplate(docs.limit(0)).count() == 0
+
+
+def test_sites_without_a_name_count(spark):
+    for unnamed in (None, ""):
+        rows = [(i, f"s{i}" if i else unnamed, f"own {i}\nmenu") for i in range(8)]
+        docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+        out = {r.doc_id: r.text for r in remove_site_boilerplate(docs, min_sites=8).collect()}
+        assert out == {0: "own 0\nmenu"} | {i: f"own {i}" for i in range(1, 8)}
