@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hammerprice.operators.sizing import computed_once
 from hammerprice.session import materialize
 from hammerprice.sources.tables import read_table
 
@@ -26,9 +27,18 @@ KINDS = {
 #: A character without which a text cannot hold the kind.
 _NEEDED = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": "\\+"}
 
-#: One or more neighbouring words that each hold a digit, without surrounding punctuation.
-_WORD = r"(?=[^\s0-9]{0,64}[0-9])[+(A-Za-z0-9][A-Za-z0-9@._%+()/=-]*+"
-_IDENTIFIER = rf"(?<![^\s\"'(<\[]){_WORD}(?: {_WORD})*+"
+#: What may be an identifier: a known format; an address spelled with "(at)"; neighbouring words
+#: that each hold a digit; or a word with an inner sign.  Ordinary words are only context.
+_FORMAT = (
+    r"(?:[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++|[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])"
+    r"|\+[0-9][\x20().0-9-]+[0-9]|[0-9](?:[\x20-]?+[0-9]){15,18}+(?![\x20-]?[0-9]))"
+)
+_SPELLED = r"[\p{L}0-9._%+-]++ ?[(\[{](?i:at|arobase|arroba)[)\]}] ?[\p{L}0-9.-]++(?: ?[(\[{](?i:dot|punkt|point|punto)[)\]}] ?[\p{L}0-9.-]++)*+"
+_SIGNS = r"@._%+()/-"
+_WORD = rf"(?=[\p{{L}}{_SIGNS}]{{0,64}}[0-9])[+(\p{{L}}0-9][\p{{L}}0-9{_SIGNS}]*+"
+_SIGNED = rf"\p{{L}}++[@._][\p{{L}}{_SIGNS}]*\p{{L}}"
+#: It begins a word or follows a label ("tel:"), but not the colon of a time.
+_IDENTIFIER = rf"(?<![^\s\"'(<\[:=])(?<![0-9]:)(?:{_FORMAT}|{_SPELLED}|{_WORD}(?: (?!{_FORMAT}){_WORD})*+|{_SIGNED})"
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 _MATCH = "array<struct<kind:int,n:int,gap:int,value:string,left:string,right:string>>"
@@ -36,37 +46,56 @@ _CONTEXT_CHARS = 80
 _ROUNDS = 3
 
 
-def _found(text: Column, kind: int, pattern: str, needed: str, context: bool = False) -> Column:
-    """Each match with its number, and the length and nearest words of what lies before and after it."""
-    between = F.split(text, pattern, -1)
-    gaps = F.transform(between, F.length)
-    nothing = F.lit("")
-    if context:
-        words = F.transform(
-            between,
-            lambda gap: F.struct(
-                F.lower(F.regexp_extract(F.substring(gap, -_CONTEXT_CHARS, _CONTEXT_CHARS), r"(\S++\s++\S++)\s*$", 1)).alias("left"),
-                F.lower(F.regexp_extract(F.substring(gap, 1, _CONTEXT_CHARS), r"^\S*\s*(\S+)", 1)).alias("right"),
-            ),
-        )
-        zipped = F.arrays_zip(
-            F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"), gaps.alias("gap"), words.alias("before"),
-            F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1))).alias("after"),
-        )
-        left, right = (lambda x: x["before"]["left"]), (lambda x: x["after"]["right"])
-    else:
-        zipped = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"), gaps.alias("gap"))
-        left = right = lambda x: nothing
+def _found(text: Column, kind: int, pattern: str, needed: str) -> Column:
+    """Each match with its number and the length of what lies between it and the one before."""
+    gaps = F.transform(F.split(text, pattern, -1), F.length)
+    zipped = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"), gaps.alias("gap"))
     rows = F.transform(
         zipped,
         lambda x, n: F.struct(
-            F.lit(kind).alias("kind"), n.alias("n"), x["gap"].alias("gap"), x["value"].alias("value"), left(x).alias("left"), right(x).alias("right")
+            F.lit(kind).alias("kind"), n.alias("n"), x["gap"].alias("gap"), x["value"].alias("value"), F.lit("").alias("left"), F.lit("").alias("right")
         ),
     )
     matches = F.filter(rows, lambda m: m["value"].isNotNull())
     return F.when(F.regexp(text, F.lit(needed)), matches).otherwise(F.array()).cast(_MATCH)
 
 
+def _in_context(values: Column, between: Column, kind: int) -> Column:
+    """Each of ``values`` with the two words on either side, from the texts ``between`` them.
+
+    Other values read as ``#``, the text's start as ``^`` and its end as ``$``.  Both
+    arguments are columns, as every match looks at its neighbours.
+    """
+    last = F.size(values)
+    tail = lambda k: F.substring(F.get(between, k), -_CONTEXT_CHARS, _CONTEXT_CHARS)
+    head = lambda k: F.substring(F.get(between, k), 1, _CONTEXT_CHARS)
+
+    def row(value: Column, n: Column) -> Column:
+        earlier = F.when(n == 0, "^ ^ ").otherwise(F.concat(F.when(n == 1, "^ ").otherwise("# "), tail(n - 1), F.lit(" # ")))
+        later = F.when(n + 1 == last, " $ $").otherwise(F.concat(F.lit(" # "), head(n + 2), F.when(n + 2 == last, " $").otherwise(" #")))
+        left = F.regexp_extract(F.regexp_replace(F.concat(earlier, tail(n)), r"[\s\"'(<\[]++$", ""), r"(?<!\S)(\S++\s++\S++)$", 1)
+        right = F.regexp_extract(F.concat(head(n + 1), later), r"^\S*+\s++(\S++\s++\S++)", 1)
+        return F.struct(
+            F.lit(kind).alias("kind"), n.alias("n"), F.length(F.get(between, n)).alias("gap"), value.alias("value"),
+            F.lower(left).alias("left"), F.lower(right).alias("right"),
+        )
+
+    return F.transform(values, row).cast(_MATCH)
+
+
+def _patterns(left: Column, right: Column) -> Column:
+    """Two words before, two after, and one on either side; each needs one real word next to the identifier."""
+    before, after = F.element_at(F.split(left, r"\s+"), -1), F.get(F.split(right, r"\s+"), F.lit(0))
+    real = lambda word: ~word.isin("", "^", "$", "#")
+    return F.array_compact(
+        F.array(
+            F.when(real(before), F.concat(F.lit("before: "), left)),
+            F.when(real(after), F.concat(F.lit("after: "), right)),
+            F.when(real(before) | real(after), F.concat_ws(" _ ", before, after)),
+        )
+    )
+
+
 def _luhn(digits: Column) -> Column:
     doubled = F.transform(F.split(F.reverse(digits), ""), lambda d, i: d.cast("int") * (1 + i % 2))
     return F.aggregate(doubled, F.lit(0), lambda total, d: total + d - F.when(d > 9, 9).otherwise(0)) % 10 == 0
@@ -90,8 +119,7 @@ def _discovered(seeds: DataFrame, identifiers: DataFrame, min_seeds: int, min_co
 
     ``seeds`` has ``kind, value``; ``identifiers`` has ``row, start, end, value, left, right``.
     """
-    patterns = F.array(F.concat(F.lit("before: "), "left"), F.concat_ws(" _ ", F.element_at(F.split("left", r"\s+"), -1), "right"))
-    seen = identifiers.where("left <> '' and right <> ''").select("row", "start", "end", "value", F.explode(patterns).alias("pattern"))
+    seen = identifiers.select("row", "start", "end", "value", F.explode(_patterns(F.col("left"), F.col("right"))).alias("pattern"))
     graph = materialize(seen.groupBy("pattern", "value").agg(F.lit(1).alias("one")), "pattern-graph")
     sizes = materialize(graph.groupBy("pattern").agg(F.count("*").alias("identifiers")).where(F.col("identifiers") >= min_seeds), "pattern-sizes")
     start = materialize(seeds.distinct().select("kind", "value", F.lit(1.0).alias("belief")), "beliefs")
@@ -123,10 +151,12 @@ def find_personal_data(
     discover outside them.  Null and empty texts have no spans; repeated rows and rows
     without an id are treated like any other; an empty table gives an empty table.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    text = F.col("text")
     kinds = [_found(text, k, pattern, _NEEDED[name]) for k, (name, pattern) in enumerate(KINDS.items())]
-    kinds.append(_found(text, len(KINDS), _IDENTIFIER, "[0-9]", context=True))
-    scanned = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.concat(*kinds).alias("matches"))
+    parts = {"values": F.regexp_extract_all(text, F.lit(_IDENTIFIER), F.lit(0)), "between": F.split(text, _IDENTIFIER, -1)}
+    cut = computed_once(docs, {"known": F.concat(*kinds)} | parts)
+    scanned = cut.select("row", "id", F.concat("known", _in_context(F.col("values"), F.col("between"), len(KINDS))).alias("matches"))
     rows = materialize(scanned, "format-matches")
 
     inside = Window.partitionBy("row", "kind").orderBy("n")
@@ -135,7 +165,7 @@ def find_personal_data(
         placed.withColumn("start", (F.col("end") - F.length("value")).cast("int")).where(_valid(F.col("kind"), F.col("value"))), "spans"
     )
     base = spans.where(F.col("kind") < len(KINDS)).select("row", "kind", "start", "end", "value")
-    trimmed = F.regexp_replace("value", r"[.,()/=-]+$", "")
+    trimmed = F.regexp_replace("value", r"[.,()/-]+$", "")
     others = spans.where(F.col("kind") == len(KINDS)).select(
         "row", "start", (F.col("start") + F.length(trimmed)).alias("end"), trimmed.alias("value"), "left", "right"
     )

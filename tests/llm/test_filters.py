@@ -38,6 +38,16 @@ def test_trusted_patterns_find_other_formats(spark):
     assert added[20] == [("email", 16, 28)] and added[21] == added[0] == []
 
 
+def test_identifiers_count_wherever_they_stand(spark):
+    name = lambda k: "abcdefghi"[k] * 3
+    texts = [(k, f"please write to {name(k)}@mail.example") for k in range(9)]  # no digits, at the text's end
+    texts += [(10 + k, f"my tel:+49 151 555010{k} or +49 151 555020{k}") for k in range(9)]
+    texts += [(30, "please write to jane (at) example.org"), (31, "my tel:0151-234 or 0151-235"), (32, "please write to them")]
+    added = _spans(find_personal_data(spark.createDataFrame(texts, SCHEMA)).collect(), "added")
+    assert added[30] == [("email", 16, 37)] and added[32] == added[0] == []
+    assert added[31] == [("phone", 7, 15), ("phone", 19, 27)]
+
+
 def test_chain_finds_held_out_toxic_texts(spark):
     insults = ["blorgon", "snerfel", "krumpit"]
     text = lambda k: f"plain words number{k} about weather" + (f" you {insults[k % 3]}{'abc'[k % 2]}" if k % 4 == 0 else "")
