@@ -301,12 +301,18 @@ class Repeats(NamedTuple):
 
     #: ``row, text`` with every other column of the documents.
     texts: DataFrame
-    #: ``row, start, length, repeat``: every occurrence, under the longest repeat that starts there.
-    occurrences: DataFrame
+    #: ``row, start, repeats``: stretches of text with the repeats in them, each with its
+    #: place ``inside`` the stretch, its ``length`` and its name ``repeat``.
+    stretches: DataFrame
     #: ``repeat, length, outer``: the tree.  Occurrences of a repeat are its own and those of
     #: the repeats within it.
     tree: DataFrame
 
+    def occurrences(self) -> DataFrame:
+        """``row, start, length, repeat``: every occurrence, under the longest repeat that starts there."""
+        each = self.stretches.select("row", "start", F.explode("repeats").alias("r"))
+        return each.select("row", (F.col("start") + F.col("r.inside")).alias("start"), "r.length", "r.repeat")
+
 
 def maximal_repeats(docs: DataFrame, size: int = 400, text_col: str = "text", most: int = _STRETCHES_A_KEY) -> Repeats:
     """Byte strings of ``size`` or more that occur twice or more, in one text or in several.
@@ -338,11 +344,11 @@ def maximal_repeats(docs: DataFrame, size: int = 400, text_col: str = "text", mo
     )
     found = materialize(_search(pieces, size), "repeats")
     # Adaptive execution splits the copies of a very common stretch over several tasks.
-    hits = found.where("mark is not null").select("key", "mark", F.col("start").alias("inside"), "length", "repeat")
-    occurrences = stretches.select("row", "key", "mark", "start").join(hits.hint("merge"), ["key", "mark"])
+    hit = F.struct(F.col("start").alias("inside"), "length", "repeat")
+    hits = found.where("mark is not null").groupBy("key", "mark").agg(F.collect_list(hit).alias("repeats"))
     return Repeats(
         stored,
-        occurrences.select("row", (F.col("start") + F.col("inside")).alias("start"), "length", "repeat"),
+        stretches.join(hits.hint("merge"), ["key", "mark"]).select("row", "start", "repeats"),
         found.where("mark is null").select("repeat", "length", "outer").distinct(),
     )
 
@@ -358,7 +364,8 @@ def remove_repeats(docs: DataFrame, size: int = 400, id_col: str = "doc_id", tex
     character; ``removed`` lists maximal intervals of bytes, end exclusive.
     """
     found = maximal_repeats(docs.select(id_col, text_col), size, text_col)
-    spans = found.occurrences.groupBy("row").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
+    covered = F.transform("repeats", lambda r: F.struct((F.col("start") + r["inside"]).alias("start"), r["length"].alias("length")))
+    spans = found.stretches.select("row", covered.alias("spans")).groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     kind = "id bigint, kept binary, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

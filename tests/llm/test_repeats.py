@@ -51,7 +51,7 @@ def test_every_occurrence_is_found_when_anchors_are_crowded(spark, most):
     number = {row: i for i, row in enumerate(stored)}
     spans: list[set[int]] = [set() for _ in data]
     strings: dict[int, set[bytes]] = {}
-    for r in found.occurrences.collect():
+    for r in found.occurrences().collect():
         spans[number[r.row]].update(range(r.start, r.start + r.length))
         strings.setdefault(r.repeat, set()).add(bytes(stored[r.row][r.start : r.start + r.length]))
     assert spans == _covered([bytes(t) for t in data.values()], 16)
