@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hammerprice.session import materialize
@@ -24,6 +24,20 @@ _EXACT_DOUBLE = 2.0**53
 _TILE = "tile bigint, ids binary, width int, cells binary"
 
 
+def finite_vector(column: str) -> Column:
+    """True if an array of doubles and all its components are there and finite."""
+    finite = F.forall(column, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
+    return F.col(column).isNotNull() & finite
+
+
+def whole_steps(column: str, scale: int) -> Column:
+    """Every component as ``floor(scale * x)``, as a double; from 2**53 on doubles are whole already."""
+    def step(v: Column) -> Column:
+        return F.when(F.abs(v * scale) < _EXACT_DOUBLE, F.floor(v * scale).cast("double")).otherwise(v * scale)
+
+    return F.transform(column, step)
+
+
 def integer_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
     """``id, vector`` with every component as ``floor(scale * x)``, one row per id.
 
@@ -31,12 +45,10 @@ def integer_vectors(vectors: DataFrame, id_col: str, vector_col: str, scale: int
     out; of rows with equal ids the smallest vector counts.
     """
     x = F.transform(F.col(vector_col), lambda v: v.cast("double"))
-    finite = F.forall("x", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    scaled = F.transform("x", lambda v: F.rint(v * scale - F.pmod(v * scale, F.lit(1.0))))
     return (
         vectors.select(F.col(id_col).cast("bigint").alias("id"), x.alias("x"))
-        .where(F.col("id").isNotNull() & F.col("x").isNotNull() & finite)
-        .select("id", scaled.alias("vector"))
+        .where(F.col("id").isNotNull() & finite_vector("x"))
+        .select("id", whole_steps("x", scale).alias("vector"))
         .groupBy("id")
         .agg(F.min("vector").alias("vector"))
     )
