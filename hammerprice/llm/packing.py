@@ -26,7 +26,7 @@ from hammerprice.session import materialize
 from hammerprice.sources.tables import read_table
 
 _CLASSES = 512
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 _RANKS = 1 << 48  # room for the ranks of one length class
 
 _PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, size int, task int, task_rank bigint"

@@ -17,7 +17,8 @@ import numpy as np
 
 from hammerprice.llm.worker_state import kept
 
-_MAX_WORDS = 1_000_000
+_MAX_BYTES = 48 << 20
+_ENTRY_BYTES = 200  # what Python needs for a word and its ids beside their content
 _JOINED_PUNCTUATION = (b".", b",")
 
 
@@ -85,6 +86,7 @@ class WordEncoder(dict):
         self._by_word = _splits_at_space(parts)
         self._plain = self._by_word and _keeps_plain_words(parts)
         self._as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._held = 0
 
     def _ids(self, text: bytes) -> bytes:
         return np.array(self._encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
@@ -93,8 +95,6 @@ class WordEncoder(dict):
         return array("I", [t.id for t in self._merge(letters)]).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= _MAX_WORDS:
-            self.clear()
         stem = word[:-1]
         if word.endswith(_JOINED_PUNCTUATION) and stem.decode("utf-8", "replace").isalnum():  # these end before it
             ids = self[stem] + self[word[-1:]]
@@ -105,7 +105,13 @@ class WordEncoder(dict):
             ids = self._merged(self._as_bytes(text)[0][0])
         else:
             ids = self._ids(word)
-        self[word] = ids
+        size = len(word) + len(ids) + _ENTRY_BYTES
+        if self._held + size > _MAX_BYTES:
+            self.clear()
+            self._held = 0
+        if size < _MAX_BYTES // 1024:  # very long words hardly ever come again
+            self[word] = ids
+            self._held += size
         return ids
 
     def encode(self, text: bytes | None) -> bytes:

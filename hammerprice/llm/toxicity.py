@@ -1,4 +1,4 @@
-"""Toxicity by a chain of linear models over hashed word beginnings.
+"""Toxicity by a chain of linear models over hashed word beginnings and character pairs.
 
 The first category is predicted from the text alone; every later one also sees the
 earlier categories' probabilities.  The chain is fitted on a bounded sample of labelled
@@ -16,20 +16,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hammerprice.llm.linear import Sample, fit_chain, logistic
-from hammerprice.llm.words import ALPHANUMERIC, Words, slices
+from hammerprice.llm.words import ALPHANUMERIC, Words, mix, slices
 from hammerprice.sources.tables import read_table
 
 _DIMS = 1 << 20
+_SLICE_BYTES = 2 << 20
 _STEM_BYTES = 5  # inflected insults share their beginning
 
 #: The categories in chain order, as conditions on the ``labels`` table.
 CATEGORIES = {"low_quality": "quality = 0", "toxic": "toxic = 1"}
 
 
-def _features(texts: list[bytes | None]) -> tuple[Words, np.ndarray]:
-    """The texts' words and the feature number of each word."""
+def _wide_pairs(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Neighbouring non-ASCII characters: where each pair starts, and its bytes as one number.
+
+    Scripts without spaces write a whole clause as one word, so its parts must count.
+    """
+    padded = np.frombuffer(data + bytes(8), np.uint8)
+    size = np.zeros(256, np.int64)
+    size[0xC0:], size[0xE0:], size[0xF0:] = 2, 3, 4
+    at = np.flatnonzero(padded[: len(data)] >= 0xC0)
+    after = at + size[padded[at]]
+    at, after = (x[padded[after] >= 0xC0] for x in (at, after))
+    length = after + size[padded[after]] - at
+    eight = np.ndarray(len(data) + 1, "<u8", padded.data, strides=(1,))[at]
+    return at, eight & (np.uint64(2**64 - 1) >> (64 - 8 * length).astype(np.uint64))
+
+
+def _features(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Feature numbers of the texts, and the text that each one belongs to."""
     words = Words([(t or b"").lower() for t in texts], ALPHANUMERIC, prefix=_STEM_BYTES)
-    return words, (words.stems % np.uint64(_DIMS)).astype(np.int64)
+    text = np.repeat(np.arange(len(texts)), words.counts)
+    at, pairs = _wide_pairs(words.data)
+    starts = np.cumsum([0] + [len(t or b"") + 1 for t in texts])
+    found = np.concatenate([words.stems, mix(pairs)])
+    return (found % np.uint64(_DIMS)).astype(np.int64), np.concatenate([text, np.searchsorted(starts, at, "right") - 1])
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, categories: dict[str, str], most: int) -> list:
@@ -37,8 +58,10 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, categories: dict[str, s
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, stems = _features(batch.column("text").to_pylist())
-            rows = [np.unique(stems[a:b]).astype("<i4").tobytes() for a, b in zip(words.first, words.first[1:])]
+            found, text = _features(batch.column("text").to_pylist())
+            each = np.unique(text * _DIMS + found)  # each feature once a text
+            ends = np.searchsorted(each, np.arange(1, batch.num_rows) * _DIMS)
+            rows = [part.astype("<i4").tobytes() for part in np.split(each % _DIMS, ends)]
             yield pa.record_batch(
                 [batch.column("id"), *(batch.column(c) for c in categories), pa.array(rows, pa.binary())],
                 names=["id", *categories, "features"],
@@ -85,11 +108,10 @@ def toxicity_chain(
     weights, dense = [w[used] for w, _ in chain], [d for _, d in chain]
 
     def score(texts: list[bytes | None], place: np.ndarray) -> list[np.ndarray]:
-        words, stems = _features(texts)
+        features, text = _features(texts)
         count = len(texts)
-        text = np.repeat(np.arange(count), words.counts)
-        hits = place[stems] >= 0
-        pairs = np.unique(text[hits] * len(used) + place[stems[hits]])  # each feature once a text
+        hits = place[features] >= 0
+        pairs = np.unique(text[hits] * len(used) + place[features[hits]])  # each feature once a text
         found: list[np.ndarray] = []
         for w, d in zip(weights, dense):
             total = np.bincount(pairs // len(used), w[pairs % len(used)], count) if len(used) else np.zeros(count)
@@ -102,7 +124,7 @@ def toxicity_chain(
         place[used] = np.arange(len(used))
         for batch in batches:
             texts = batch.tolist()
-            found = [score(texts[part], place) for part in slices(texts)]
+            found = [score(texts[part], place) for part in slices(texts, _SLICE_BYTES)]
             yield pd.DataFrame({n: np.concatenate([f[k] for f in found] or [[]]) for k, n in enumerate(names)})
 
     return lambda text: scores(F.col(text).cast("binary"))

@@ -46,10 +46,13 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hash of ``values[start:end]`` for every span, from one prefix sum."""
-    size = 1 << max(10, int(len(values)).bit_length())
-    up, down = kept(("powers", size), lambda: _powers(size))
+    tables = kept("powers", dict)
+    if len(tables.get("up", ())) <= len(values):  # one pair, as long as the longest piece so far
+        tables["up"], tables["down"] = _powers(1 << max(10, int(len(values)).bit_length()))
+    up, down = tables["up"], tables["down"]
     prefix = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[: len(values)], dtype=np.uint64, out=prefix[1:])
+    # One more than each byte, so that zero bytes count too.
+    np.cumsum((values + np.uint64(1)) * up[: len(values)], dtype=np.uint64, out=prefix[1:])
     return (prefix[ends] - prefix[starts]) * down[starts]
 
 

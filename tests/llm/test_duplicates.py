@@ -72,6 +72,12 @@ def test_repeated_passages_equal_brute_force(spark):
     assert remove_repeated_passages(_docs(spark, [])).count() == 0
 
 
+def test_words_with_zero_bytes_are_different_words(spark):
+    words = [f"w{k}" for k in range(13)]
+    texts = [(1, " ".join(words)), (2, " ".join([*words[:5], "w5\0", *words[6:]]))]
+    assert all(not r.removed for r in remove_repeated_passages(_docs(spark, texts), run_words=13).collect())
+
+
 def test_benchmark_windows_equal_brute_force(spark):
     texts = _texts(3)
     items = [(1, texts[0][1]), (2, " ".join(texts[1][1].split()[2:14])), (3, "one"), (4, None), (5, "é, ü! é"), (None, "one"), (2, "w1 w2")]

@@ -61,6 +61,16 @@ def test_chain_finds_held_out_toxic_texts(spark):
     assert docs.select(untrained("text").alias("p")).where("p.toxic is not null").count() == 0
 
 
+def test_insult_inside_a_clause_without_spaces_is_found(spark):
+    filler, insult = "今天天气很好我们去公园散步然后回家吃饭看书写字", "坏铁锅"  # a made-up insult
+    text = lambda k: filler[k % 9 : k % 9 + 8] + (insult if k % 4 == 0 else "") + filler[k % 7 : k % 7 + 6]
+    docs = spark.createDataFrame([(k, text(k)) for k in range(300)], SCHEMA)
+    labels = spark.createDataFrame([(k, 1, int(k % 4 == 0)) for k in range(200)], "doc_id bigint, quality int, toxic int")
+    score = toxicity_chain(docs, labels)
+    found = docs.select("doc_id", score("text").alias("p")).select("doc_id", is_toxic("p.toxic").alias("bad")).collect()
+    assert all(r.bad == (r.doc_id % 4 == 0) for r in found)
+
+
 def test_documents_stay_when_nothing_is_labelled(spark, scratch):
     docs = spark.createDataFrame([(1, "plain words about weather"), (2, None), (3, "")], SCHEMA)
     labels = spark.createDataFrame([(77, 1, 1)], "doc_id bigint, quality int, toxic int")  # of no document here
