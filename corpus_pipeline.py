@@ -31,7 +31,8 @@ def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier chain, fitted on the labelled ones, does not find toxic."""
     score = toxicity_chain(docs, read_table(spark, sf_dir, "labels"))
-    return docs.withColumn("toxicity_scores", score("text")).where(~is_toxic("toxicity_scores.toxic")).select(docs.columns)
+    scored = docs.select(F.struct("*").alias("document"), score("text").alias("scores"))  # no name can clash
+    return scored.where(~is_toxic("scores.toxic")).select("document.*")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
