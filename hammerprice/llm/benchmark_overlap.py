@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hammerprice.llm.words import ALPHANUMERIC, Words, slices
+from hammerprice.llm.worker_state import trimmed
 from hammerprice.session import materialize
 from hammerprice.sources.tables import read_table
 
@@ -33,7 +34,7 @@ def _item_shingles(items: DataFrame, window_words: int, id_col: str, text_col: s
     """Every shingle of every item: ``item, n_words, size, at, hash`` and the words a window could reach."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in trimmed(batches):
             for key, text in zip(batch.column(0), _lowered(batch.column(1))):
                 found = Words([text], ALPHANUMERIC)
                 total = len(found.hashes)
@@ -86,7 +87,7 @@ def _shingle_counts(docs: DataFrame, bits: np.ndarray, sizes: list[int]) -> Data
     """``hash, n``: how often the documents hold each shingle that passes the filter."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in trimmed(batches):
             texts = _lowered(batch.column("text"))
             for part in slices(texts):
                 found = Words(texts[part], ALPHANUMERIC)
@@ -103,7 +104,7 @@ def _document_spots(docs: DataFrame, bits: np.ndarray, sizes: list[int], window_
     spot = pa.struct([("hash", pa.int64()), ("at", pa.int64()), ("before", pa.int32()), ("words", pa.string())])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in trimmed(batches):
             texts = _lowered(batch.column("text"))
             for part in slices(texts):
                 found = Words(texts[part], ALPHANUMERIC)
@@ -132,7 +133,7 @@ def _matches(ours: list[str], theirs: list[str]) -> int:
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From aligned words of a document and an item, the span of words in common if it holds a window."""
-    for batch in batches:
+    for batch in trimmed(batches):
         rows = []
         for r in batch.to_pylist():
             ours, theirs = r["words"].split(" "), r["item_words"].split(" ")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from hammerprice.llm.patterns import cutting_patterns
 from hammerprice.llm.tokens import default_tokenizer_path, tokenizer_json, word_encoder
+from hammerprice.llm.worker_state import trimmed
 from hammerprice.session import materialize
 from hammerprice.sources.tables import read_table
 
@@ -50,7 +51,7 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, ranks, task = word_encoder(definition).encode, Counter(), TaskContext.get().partitionId()
         rows, held = [], 0
-        for batch in batches:
+        for batch in trimmed(batches):
             for key, text in zip(batch.column(0), batch.column(1)):
                 ids = encode(text.as_py()) + end
                 total = len(ids) // 4

@@ -32,6 +32,8 @@ _BLOCK = 1 << 20
 _PLACE = np.uint64((1 << 24) - 1)
 _SUFFIXES_AT_ONCE = 1 << 15
 _STRETCHES_A_KEY = 20_000
+_COPIES_AT_ONCE = 10_000
+_MOST_COMMON = 10_000
 
 _STRETCH = "row bigint, start bigint, windows int, anchor int, width int, key bigint, mark binary"
 
@@ -343,16 +345,26 @@ def maximal_repeats(docs: DataFrame, size: int = 400, text_col: str = "text", mo
         take, "key bigint, mark binary, copies bigint, anchor int, text binary"
     )
     found = materialize(_search(pieces, size), "repeats")
-    # Adaptive execution splits the copies of a very common stretch over several tasks.
     hit = F.struct(F.col("start").alias("inside"), "length", "repeat")
     hits = found.where("mark is not null").groupBy("key", "mark").agg(F.collect_list(hit).alias("repeats"))
     return Repeats(
         stored,
-        stretches.join(hits.hint("merge"), ["key", "mark"]).select("row", "start", "repeats"),
+        _spread_join(stretches.select("key", "mark", "row", "start"), hits, repeated).select("row", "start", "repeats"),
         found.where("mark is null").select("repeat", "length", "outer").distinct(),
     )
 
 
+def _spread_join(stretches: DataFrame, hits: DataFrame, counted: DataFrame) -> DataFrame:
+    """Join by key and mark, with the copies of a very common stretch dealt over many tasks."""
+    share = max(_COPIES_AT_ONCE, stretches.count() // _MOST_COMMON)  # so at most that many are common
+    tasks = F.ceil(F.col("copies") / share).cast("bigint").alias("tasks")
+    common = F.broadcast(counted.where(F.col("copies") > share).select("key", "mark", tasks))
+    deal = F.coalesce(F.pmod(F.xxhash64("row", "start"), "tasks"), F.lit(0)).alias("deal")
+    dealt = stretches.join(common, ["key", "mark"], "left").select("key", "mark", "row", "start", deal)
+    each = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce("tasks", F.lit(1)) - 1)).alias("deal")
+    return dealt.join(hits.join(common, ["key", "mark"], "left").select("key", "mark", "repeats", each).hint("merge"), ["key", "mark", "deal"])
+
+
 def _others(docs: DataFrame, text_col: str) -> list[Column]:
     return [F.col(f"`{c}`") for c in docs.columns if c != text_col] or [F.lit(0).alias("none")]
 

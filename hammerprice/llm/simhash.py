@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hammerprice.llm.components import connected_components
+from hammerprice.llm.worker_state import trimmed
 from hammerprice.session import materialize
 from hammerprice.sources.tables import read_table
 
@@ -54,7 +55,7 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", te
     """``id, fingerprint`` (signed 64-bit) of every row of ``docs``."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in trimmed(batches):
             prints = [fingerprint(t.as_py(), shingle_words) for t in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(prints, pa.int64())], names=["id", "fingerprint"])
 

@@ -17,7 +17,7 @@ import numpy as np
 
 from hammerprice.llm.worker_state import kept
 
-_MAX_BYTES = 48 << 20
+_MAX_BYTES = 128 << 20
 _ENTRY_BYTES = 200  # what Python needs for a word and its ids beside their content
 _JOINED_PUNCTUATION = (b".", b",")
 

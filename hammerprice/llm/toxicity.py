@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hammerprice.llm.linear import Sample, fit_chain, logistic
+from hammerprice.llm.worker_state import trimmed
 from hammerprice.llm.words import ALPHANUMERIC, Words, mix, slices
 from hammerprice.sources.tables import read_table
 
@@ -57,7 +58,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, categories: dict[str, s
     """At most ``most`` labelled documents as lists of features, chosen by a hash of their ids."""
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in trimmed(batches):
             found, text = _features(batch.column("text").to_pylist())
             each = np.unique(text * _DIMS + found)  # each feature once a text
             ends = np.searchsorted(each, np.arange(1, batch.num_rows) * _DIMS)
@@ -122,7 +123,7 @@ def toxicity_chain(
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         place = np.full(_DIMS, -1, np.int64)
         place[used] = np.arange(len(used))
-        for batch in batches:
+        for batch in trimmed(batches):
             texts = batch.tolist()
             found = [score(texts[part], place) for part in slices(texts, _SLICE_BYTES)]
             yield pd.DataFrame({n: np.concatenate([f[k] for f in found] or [[]]) for k, n in enumerate(names)})

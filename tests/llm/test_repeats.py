@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from hammerprice.llm import repeats
 from hammerprice.llm.repeats import documents_without_repeats, maximal_repeats, remove_repeats
 
 
@@ -42,7 +43,8 @@ def test_removed_bytes_equal_brute_force(spark, size):
 
 
 @pytest.mark.parametrize("most", [20_000, 1])
-def test_every_occurrence_is_found_when_anchors_are_crowded(spark, most):
+def test_every_occurrence_is_found_when_anchors_are_crowded(spark, monkeypatch, most):
+    monkeypatch.setattr(repeats, "_COPIES_AT_ONCE", most)
     texts = _texts(5)
     docs = spark.createDataFrame([(None, "x", t) for t in texts], "doc_id bigint, row string, text string")
     found = maximal_repeats(docs, size=16, most=most)
