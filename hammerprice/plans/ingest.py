@@ -35,6 +35,24 @@ def page_candidates(requested: DataFrame, item_pages: DataFrame) -> DataFrame:
     return matched.withColumn("reason", reason)
 
 
+def first_valid_pages(candidates: DataFrame) -> DataFrame:
+    """Per auction the listing of the valid page fetched first (ties to the smaller page id).
+
+    Extraction is the costly part; later steps count and number the rows, so they are
+    written once instead of parsed again per action.
+    """
+    fields = [c for c in RAW_COLUMNS if c not in ("id", "auction_id")]
+    others = [c for c in fields if c != "scrape_time"]
+    valid = candidates.where(F.col("reason").isNull())
+    best = valid.groupBy("auction_id").agg(F.min(F.struct("scrape_time", "page_id", *others)).alias("_b"))
+    return materialize(best.select("auction_id", *[F.col(f"_b.{c}").alias(c) for c in fields]), "ingest-candidates")
+
+
+def requested_ids(id_files: DataFrame) -> DataFrame:
+    """The distinct auction ids of all delivered batch files."""
+    return dc.read_id_feed_bodies(id_files).select("auction_id").where(F.col("auction_id").isNotNull()).distinct()
+
+
 def ingest_id_batches(id_files: DataFrame, item_pages: DataFrame, store: DataFrame) -> tuple[DataFrame, DataFrame]:
     """New store rows from the delivered batches, and the pages set aside with a reason.
 
@@ -42,16 +60,9 @@ def ingest_id_batches(id_files: DataFrame, item_pages: DataFrame, store: DataFra
     id); ids already stored are skipped; new ids continue from the store's
     largest id in order of scrape time, then auction id.
     """
-    requested = dc.read_id_feed_bodies(id_files).select("auction_id").where(F.col("auction_id").isNotNull()).distinct()
+    requested = requested_ids(id_files)
     candidates = page_candidates(requested, item_pages)
-    valid = candidates.where(F.col("reason").isNull())
-    best = valid.groupBy("auction_id").agg(
-        F.min(F.struct("scrape_time", "page_id", *[c for c in RAW_COLUMNS if c not in ("id", "auction_id", "scrape_time")])).alias("_b")
-    )
-    chosen = best.select("auction_id", *[F.col(f"_b.{c}").alias(c) for c in RAW_COLUMNS if c not in ("id", "auction_id")])
-    # Extraction is the costly part; later steps count and number the rows, so
-    # the chosen rows are written once instead of parsed again per action.
-    chosen = materialize(chosen, "ingest-candidates")
+    chosen = first_valid_pages(candidates)
     fresh = dc.new_ids(chosen.select("auction_id"), store)
     added = chosen.join(fresh, "auction_id", "left_semi")
     start = max_id(store)
@@ -68,7 +79,7 @@ def dead_letter_ids(id_files: DataFrame, store: DataFrame, ingested: DataFrame,
     As the legacy reconciliation does, rows appear only when at least ``min_count`` ids
     are missing.
     """
-    requested = dc.read_id_feed_bodies(id_files).select("auction_id").where(F.col("auction_id").isNotNull()).distinct()
+    requested = requested_ids(id_files)
     stored = store.select("auction_id").unionByName(ingested.select("auction_id"))
     missing = dc.new_ids(requested, stored)
     run_date = id_files.agg(F.to_date(F.max("created_at"))).first()[0]

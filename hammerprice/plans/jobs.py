@@ -19,9 +19,15 @@ from hammerprice.operators import pages as pg
 from hammerprice.operators import rates as rt
 from hammerprice.operators import rules as rl
 from hammerprice.operators import tagging as tg
+from hammerprice.operators.store import VersionedTable
 from hammerprice.plans import ingest as ig
 from hammerprice.plans import price_history as ph
-from hammerprice.sources.tables import Tables
+from hammerprice.plans.exclusions import price_history_exclusions as exclusions
+from hammerprice.plans.recovery import quarantined_pages
+from hammerprice.plans.recovery import recover_failed_auctions as recover
+from hammerprice.plans.refresh import PriceStore
+from hammerprice.session import fresh_folder, materialize
+from hammerprice.sources.tables import RETRIED_ITEM_PAGES, Tables
 
 
 def _dictionary(t: Tables) -> ph.Dictionary:
@@ -437,13 +443,59 @@ def late_rate_repricing(spark: SparkSession, base_dir: str) -> DataFrame:
     return ig.late_rate_repricing(t.listings, t.rates, ig.ingest_rate_pages(t.rate_pages, t.rates))
 
 
+def quarantined_item_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages of requested auctions that ingest sets aside, with all reasons."""
+    t = Tables(spark, base_dir)
+    pages = {"item_pages": t.item_pages, "retried_item_pages": t.read(RETRIED_ITEM_PAGES)}
+    return quarantined_pages(ig.requested_ids(t.id_batch_files), pages)
+
+
+def recover_failed_auctions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ingest the delivered batches, then try the failed auctions again with the pages fetched later."""
+    t = Tables(spark, base_dir)
+    added = VersionedTable(spark, f"{fresh_folder(spark, 'recovery')}/listings-added")
+    added.append(ig.ingest_id_batches(t.id_batch_files, t.item_pages, t.listings)[0], "1-ingest")
+    return recover(ig.requested_ids(t.id_batch_files), t.item_pages, t.read(RETRIED_ITEM_PAGES), t.listings, added, "2-recovery")
+
+
 # ---- whole runs ------------------------------------------------------------------------
 
 
+def price_history_exclusions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every stored auction the step at which it leaves the price history, under both rule sets."""
+    t = Tables(spark, base_dir)
+    return exclusions(t.listings, t.rates, _dictionary(t))
+
+
+def price_history_after_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nightly update: new listings and new rate days join their tables, then the stored history follows."""
+    t = Tables(spark, base_dir)
+    work = fresh_folder(spark, "nightly")
+    store = PriceStore(spark, f"{work}/price-store", _dictionary(t))
+    store.build(t.listings, t.rates)
+    columns = ["date", "open", "high", "low", "close"]
+    rates = VersionedTable(spark, f"{work}/rates")
+    rates.append(t.rates.select(*columns), "1-stored")
+    rates.append(ig.ingest_rate_pages(t.rate_pages, t.rates).select(*columns), "2-fetched")
+    added, _ = ig.ingest_id_batches(t.id_batch_files, t.item_pages, t.listings)
+    store.refresh_full(added, rates.all_parts(t.rates.select(*columns).schema), "nightly")
+    return store.history()
+
+
+def price_history_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly sales and median of medians per product and condition, from the stored price history."""
+    t = Tables(spark, base_dir)
+    history = materialize(ph.price_history(t.listings, t.rates, _dictionary(t), ordered=False), "price-history")
+    months = md.exact_median(history, ["card_id", "condition", "month"], "median_cost")
+    return materialize(
+        months.select("card_id", "condition", "month", F.col("n_all").alias("sales_kept"), F.col("median").alias("median_of_medians")),
+        "price-history-by-month",
+    )
+
+
 def daily_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """One daily run (discovery to refresh) in a fresh work folder; the refreshed history."""
     from hammerprice.plans.daily import daily_run as run_day
-    from hammerprice.session import fresh_folder
 
     return run_day(spark, Tables(spark, base_dir), fresh_folder(spark, "daily"), "day-1")
 
@@ -454,9 +506,6 @@ def rebuild_on_dictionary_change(spark: SparkSession, base_dir: str) -> DataFram
     The edit applied here drops every rule of confidence below 100, so listings
     stored before the edit are re-classified by the new rule set.
     """
-    from hammerprice.plans.refresh import PriceStore
-    from hammerprice.session import fresh_folder
-
     t = Tables(spark, base_dir)
     store = PriceStore(spark, fresh_folder(spark, "rebuild"), _dictionary(t))
     store.build(t.listings, t.rates)

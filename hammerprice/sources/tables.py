@@ -15,6 +15,7 @@ RULES = "card_rules"
 CURSORS = "search_cursors"
 SEARCH_PAGES = "search_pages"
 ITEM_PAGES = "item_pages"
+RETRIED_ITEM_PAGES = "retried_item_pages"
 RATE_PAGES = "rate_pages"
 ID_BATCH_FILES = "id_batch_files"
 
