@@ -366,7 +366,8 @@ def search_page_order(spark: SparkSession, base_dir: str) -> DataFrame:
     return _page_order(Tables(spark, base_dir))
 
 
-def _term_results(t: Tables) -> DataFrame:
+def search_results(t: Tables) -> DataFrame:
+    """All results of every saved search, in order: search_term, page_no, pos, seq, auction_id."""
     parts = pg.search_page_parts(t.search_pages)
     order = dc.follow_pagination(dc.search_request_urls(t.cursors), t.search_pages, parts)
     return dc.term_results(order, pg.search_result_links(parts))
@@ -375,32 +376,32 @@ def _term_results(t: Tables) -> DataFrame:
 def ids_before_cursor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per saved search, result ids newer than its cursor (head not emitted)."""
     t = Tables(spark, base_dir)
-    return dc.take_until_cursor(_term_results(t), t.cursors, emit_head=False)
+    return dc.take_until_cursor(search_results(t), t.cursors, emit_head=False)
 
 
 def advance_cursors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The next cursor of each saved search."""
     t = Tables(spark, base_dir)
-    return dc.advance_cursors(_term_results(t), t.cursors)
+    return dc.advance_cursors(search_results(t), t.cursors)
 
 
 def unseen_auction_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Discovered ids not yet in the listing store."""
     t = Tables(spark, base_dir)
-    return dc.new_ids(dc.take_until_cursor(_term_results(t), t.cursors), t.listings)
+    return dc.new_ids(dc.take_until_cursor(search_results(t), t.cursors), t.listings)
 
 
 def write_id_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """The unseen ids split into numbered batches of at most 25."""
     t = Tables(spark, base_dir)
-    unseen = dc.new_ids(dc.take_until_cursor(_term_results(t), t.cursors), t.listings)
+    unseen = dc.new_ids(dc.take_until_cursor(search_results(t), t.cursors), t.listings)
     return dc.id_batches(dc.number_batches(unseen))
 
 
 def discover_new_auctions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily discovery: each unseen id with its batch number."""
     t = Tables(spark, base_dir)
-    unseen = dc.new_ids(dc.take_until_cursor(_term_results(t), t.cursors), t.listings)
+    unseen = dc.new_ids(dc.take_until_cursor(search_results(t), t.cursors), t.listings)
     return dc.number_batches(unseen)
 
 
