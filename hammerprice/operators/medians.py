@@ -1,27 +1,15 @@
-"""Exact medians of money values: grouped, over month ranges and rolling.
+"""Exact medians of money values, grouped and over month ranges.
 
 Grouped medians never collect a group's values.  Each group is first reduced to a
 histogram of (value, count) rows with partial aggregation, so a hot group costs
 one row per distinct price (cents are coarse) rather than one per sale.  A
 running count over the histogram then locates the middle ranks.
-
-Rolling medians (a window of one calendar month either side of each sale) are
-computed per distinct sale instant, in buckets of one group and one month: each
-sale is copied into its own month and the neighbouring months its windows can
-reach, and a vectorised order-statistic query answers every instant of the
-bucket at once.  A hot product is spread over its months, and no window is ever
-materialised as an array.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from hammerprice.functions import shift_months
 
 
 def _middle(value: str, rank: Column) -> Column:
@@ -101,139 +89,6 @@ def month_range_median(
     return medians.join(own, keys + [month], "left_semi")
 
 
-_ROLL_SCHEMA = "_b bigint, _t timestamp_ntz, n_window bigint, median_x2 bigint"
-
-
-def _kth_smallest(levels, zeros_total, a, b, k):
-    """Vectorised k-th smallest (0-based) of value ranks in positions [a, b) of a wavelet matrix."""
-    result = np.zeros(len(a), dtype=np.int64)
-    for bit, zeros_prefix, nz in zip(levels["bits"], levels["zeros"], zeros_total):
-        za = zeros_prefix[a]
-        zb = zeros_prefix[b]
-        zeros_in = zb - za
-        go_left = k < zeros_in
-        k = np.where(go_left, k, k - zeros_in)
-        result = np.where(go_left, result, result | (1 << bit))
-        a = np.where(go_left, za, nz + (a - za))
-        b = np.where(go_left, zb, nz + (b - zb))
-    return result
-
-
-def _wavelet(ranks: np.ndarray):
-    nbits = max(1, int(ranks.max()).bit_length()) if len(ranks) else 1
-    cur = ranks.astype(np.int64)
-    levels = {"bits": [], "zeros": []}
-    zeros_total = []
-    for bit in range(nbits - 1, -1, -1):
-        b = (cur >> bit) & 1
-        zeros_prefix = np.concatenate(([0], np.cumsum(b == 0)))
-        levels["bits"].append(bit)
-        levels["zeros"].append(zeros_prefix)
-        zeros_total.append(int(zeros_prefix[-1]))
-        cur = np.concatenate((cur[b == 0], cur[b == 1]))
-    return levels, zeros_total
-
-
-def _bucket_medians(pdf: pd.DataFrame, bucket_cols: list[str]) -> pd.DataFrame:
-    """Medians for the own instants of every (group, month) bucket in ``pdf``.
-
-    Rows: bucket columns, ``_t`` instant, ``_cents`` value, ``_n`` multiplicity,
-    ``_own`` whether the instant lies in its bucket's month, and ``_lo``/``_hi``
-    window bounds.  All buckets are answered together: points are sorted by
-    (bucket, instant), instants are replaced by dense ranks so that
-    ``bucket * span + rank`` orders the points, and one wavelet matrix over the
-    value ranks answers the two middle order statistics of every window.
-    """
-    bucket = pdf.groupby(bucket_cols, sort=False, dropna=False).ngroup().to_numpy(dtype=np.int64)
-    t = pdf["_t"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
-    order = np.lexsort((t, bucket))
-    counts = pdf["_n"].to_numpy(dtype=np.int64)[order]
-    p_bucket = np.repeat(bucket[order], counts)
-    p_time = np.repeat(t[order], counts)
-    p_cents = np.repeat(pdf["_cents"].to_numpy(dtype=np.int64)[order], counts)
-
-    own = pdf["_own"].to_numpy(dtype=bool)
-    q = pdf.loc[own].assign(_bucket=bucket[own]).drop_duplicates(["_bucket", "_t"])
-    q_bucket = q["_bucket"].to_numpy(dtype=np.int64)
-    q_lo = q["_lo"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
-    q_hi = q["_hi"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
-
-    instants = np.unique(np.concatenate([p_time, q_lo, q_hi]))
-    span = np.int64(len(instants) + 1)
-    position = p_bucket * span + np.searchsorted(instants, p_time)
-    lo = np.searchsorted(position, q_bucket * span + np.searchsorted(instants, q_lo), side="left")
-    hi = np.searchsorted(position, q_bucket * span + np.searchsorted(instants, q_hi), side="right")
-    size = hi - lo
-
-    distinct, ranks = np.unique(p_cents, return_inverse=True)
-    levels, zeros_total = _wavelet(ranks.reshape(-1))
-    low_mid = _kth_smallest(levels, zeros_total, lo, hi, (size - 1) // 2)
-    high_mid = _kth_smallest(levels, zeros_total, lo, hi, size // 2)
-    out = q[bucket_cols + ["_t"]].reset_index(drop=True)
-    out["n_window"] = size.astype(np.int64)
-    out["median_x2"] = (distinct[low_mid] + distinct[high_mid]).astype(np.int64)
-    return out
-
-
-def rolling_median(
-    sales: DataFrame, keys: list[str], ts: str, value: str, months: int = 1
-) -> DataFrame:
-    """Per sale: the exact median of ``value`` over sales of the same group within
-    ``months`` calendar months either side (ends included, time of day kept, day
-    clamped to the month's end).  Adds ``n_window`` and ``rolling_median``
-    (decimal(18,3)).  Sales with a null ``ts`` or ``value`` are not in any window
-    and get null.
-    """
-    valid = sales.where(F.col(ts).isNotNull() & F.col(value).isNotNull())
-    points = (
-        valid.select(*keys, F.col(ts).alias("_t"), (F.col(value) * 100).cast("bigint").alias("_cents"))
-        .groupBy(*keys, "_t", "_cents")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    month_no = F.year("_t") * 12 + F.month("_t") - 1
-    spread = points.withColumn("_m", month_no).withColumn(
-        "_b", F.explode(F.sequence(F.col("_m") - months, F.col("_m") + months))
-    )
-    spread = spread.withColumns(
-        {
-            "_own": F.col("_b") == F.col("_m"),
-            "_lo": shift_months("_t", -months),
-            "_hi": shift_months("_t", months),
-        }
-    ).select(*keys, "_b", "_t", "_cents", "_n", "_own", "_lo", "_hi")
-    key_fields = [f for f in spread.schema.fields if f.name in keys]
-    out_schema = T.StructType(key_fields + T._parse_datatype_string(_ROLL_SCHEMA).fields)
-    bucket_cols = list(keys) + ["_b"]
-    out_names = [f.name for f in out_schema.fields]
-
-    def per_partition(batches):
-        # Rows arrive clustered by bucket; a bucket may straddle two batches, so
-        # the last bucket of each batch waits for the next one.
-        pending = None
-        for batch in batches:
-            if pending is not None:
-                batch = pd.concat([pending, batch], ignore_index=True)
-            if batch.empty:
-                continue
-            last = batch[bucket_cols].iloc[-1]
-            tail = (batch[bucket_cols] == last.values).all(axis=1).to_numpy()
-            pending = batch[tail]
-            done = batch[~tail]
-            if not done.empty:
-                yield _bucket_medians(done, bucket_cols)[out_names]
-        if pending is not None and not pending.empty:
-            yield _bucket_medians(pending, bucket_cols)[out_names]
-
-    clustered = spread.repartition(*bucket_cols).sortWithinPartitions(*bucket_cols)
-    medians = clustered.mapInPandas(per_partition, out_schema).select(
-        *keys,
-        F.col("_t").alias(ts),
-        "n_window",
-        (F.col("median_x2").cast("decimal(20,0)") / 200).cast("decimal(18,3)").alias("rolling_median"),
-    )
-    return sales.join(medians, keys + [ts], "left")
-
-
 def approx_median(df: DataFrame, keys: list[str], value: str, accuracy: int = 10000) -> DataFrame:
     """Approximate grouped median with a mergeable quantile sketch.
 

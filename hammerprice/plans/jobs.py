@@ -19,6 +19,7 @@ from hammerprice.operators import pages as pg
 from hammerprice.operators import rates as rt
 from hammerprice.operators import rules as rl
 from hammerprice.operators import tagging as tg
+from hammerprice.operators.rolling import rolling_median
 from hammerprice.operators.store import VersionedTable
 from hammerprice.plans import ingest as ig
 from hammerprice.plans import price_history as ph
@@ -297,7 +298,7 @@ def rolling_median_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     s = _sellable(Tables(spark, base_dir)).where(
         F.col("auction_end").isNotNull() & F.col("final_price_usd").isNotNull()
     )
-    rolled = md.rolling_median(s, ["card_id", "condition"], "auction_end", "final_price_usd", months=1)
+    rolled = rolling_median(s, ["card_id", "condition"], "auction_end", "final_price_usd", months=1)
     return rolled.select(
         "auction_id", "card_id", "condition", "auction_end", "final_price_usd", "n_window", "rolling_median"
     )

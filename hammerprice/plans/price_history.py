@@ -25,8 +25,8 @@ from hammerprice.operators.baselines import (
 )
 from hammerprice.operators.conditions import sellable_sales
 from hammerprice.operators.listings import clean_listings, current_listings
-from hammerprice.operators.medians import rolling_median
 from hammerprice.operators.rates import convert_currency, daily_rates, store_sale_days
+from hammerprice.operators.rolling import rolling_median
 from hammerprice.operators.rules import single_product, with_rule_matches
 from hammerprice.operators.tagging import tag_pattern_lists, with_tag_matches
 from hammerprice.session import materialize

@@ -6,9 +6,10 @@ import datetime as dt
 import random
 from decimal import Decimal
 
-from pyspark.sql import functions as F
+import pytest
 
-from hammerprice.operators.medians import exact_median, month_range_median, rolling_median
+from hammerprice.operators.medians import exact_median, month_range_median
+from hammerprice.operators.rolling import instant_buckets, price_ranges, rolling_median
 
 
 def _median(values):
@@ -73,7 +74,8 @@ def _shift(t: dt.datetime, months: int) -> dt.datetime:
     return t.replace(year=y, month=m, day=min(t.day, last))
 
 
-def test_rolling_median_matches_brute_force(spark):
+@pytest.mark.parametrize("max_rows", [1_000_000, 40])
+def test_rolling_median_matches_brute_force(spark, max_rows):
     rng = random.Random(7)
     start = dt.datetime(2022, 12, 20)
     rows = []
@@ -85,8 +87,32 @@ def test_rolling_median_matches_brute_force(spark):
             t = rows[-1][2]
         rows.append((f"s{i}", g, t, Decimal(rng.randrange(1, 5000)) / 100))
     df = spark.createDataFrame(rows, "id string, g string, t timestamp_ntz, v decimal(18,2)")
-    got = {r.id: (r.n_window, r.rolling_median) for r in rolling_median(df, ["g"], "t", "v").collect()}
+    got = {r.id: (r.n_window, r.rolling_median) for r in rolling_median(df, ["g"], "t", "v", max_rows=max_rows).collect()}
     for sid, g, t, _ in rows:
         lo, hi = _shift(t, -1), _shift(t, 1)
         window = [v for _, g2, t2, v in rows if g2 == g and lo <= t2 <= hi]
         assert got[sid] == (len(window), _median(window).quantize(Decimal("0.001"))), sid
+
+
+def test_a_dominant_month_is_split_by_price(spark):
+    points = spark.range(1000).selectExpr(
+        "'hot' AS g", "timestamp_ntz'2023-05-01 00:00:00' + make_interval(0, 0, 0, 0, 0, id) AS _t", "id * 7 % 100 AS _cents", "1L AS _n"
+    )
+    copies = instant_buckets(points, ["g"], 1)
+    ranges = price_ranges(copies, ["g", "_b"], 100)
+    rows = copies.join(ranges, ["g", "_b", "_cents"]).groupBy("_b", "_r").count().collect()
+    assert len(rows) == 3 * 10  # three months, ten ranges each
+    assert {r["count"] for r in rows} == {100}
+
+
+def test_rolling_median_of_repeated_sales_and_nulls(spark):
+    at = dt.datetime(2023, 5, 1)
+    rows = [("x", at, Decimal(1))] * 50 + [("x", at, Decimal(3))] * 51 + [("x", at, None), ("x", None, Decimal(9)), (None, at, Decimal(9))]
+    df = spark.createDataFrame(rows, "g string, t timestamp_ntz, v decimal(18,2)")
+    for max_rows in (1, 1000):
+        got = rolling_median(df, ["g"], "t", "v", max_rows=max_rows).groupBy("g", "t", "n_window", "rolling_median").count()
+        assert {tuple(r) for r in got.collect()} == {
+            ("x", at, 101, Decimal("3.000"), 102),
+            ("x", None, None, None, 1),
+            (None, at, None, None, 1),
+        }
