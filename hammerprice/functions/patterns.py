@@ -5,12 +5,43 @@ maximum length, and with two ``.*`` inside one look-behind it silently matches
 nothing.  When only "does the pattern occur anywhere" matters, a *leading*
 positive look-behind ``(?<=A)B`` occurs in a text exactly when ``AB`` does: a match
 of ``A`` ending where ``B`` starts is a match of ``AB``.  So such patterns are
-rewritten to ``(?:A)(?:B)``, which keeps their meaning at any text length.  Other
-patterns are left exactly as written (spaces included).
+rewritten to ``(?:A)(?:B)``, which keeps their meaning at any text length.  In every
+other look-behind, open-ended repeats get an upper bound of ``LONGEST_REPEAT``, with which
+Java looks back far enough.  The rest is left exactly as written (spaces included).
 """
 
 from __future__ import annotations
 
+import re
+
+# Two nested repeats of this length still fit Java's count of characters.
+LONGEST_REPEAT = 30_000
+
+_TOKEN = re.compile(
+    r"""\\Q.*?(?:\\E|\Z) | \\.                                            # quoted text, escapes
+      | \[\^?\]?(?:\\.|\[(?:\\.|[^\]\\])*\]|[^\]\\])*\]                   # character classes
+      | \(\?<[=!] | \(\?? | \)                                           # groups
+      | (?P<open>\*|\+|\{\d+,\})(?P<how>[?+]?) | (?:\?|\{\d+(?:,\d+)?\})[?+]?  # repeats
+      | .""",
+    re.S | re.X,
+)
+
+
+def bounded_look_behinds(pattern: str) -> str:
+    """``pattern`` with an upper bound for each open-ended repeat inside a look-behind."""
+    behind, out = [False], []
+    for token in _TOKEN.finditer(pattern):
+        text = token[0]
+        if text.startswith("("):
+            behind.append(behind[-1] or text in ("(?<=", "(?<!"))
+        elif text == ")" and len(behind) > 1:
+            behind.pop()
+        elif token["open"] and behind[-1]:
+            least = {"*": "0", "+": "1"}.get(token["open"], token["open"][1:-2])
+            text = f"{{{least},{LONGEST_REPEAT}}}{token['how']}"
+        out.append(text)
+    return "".join(out)
+
 
 def _group_end(pattern: str, start: int) -> int | None:
     """Index of the ``)`` closing the group opened at ``start``, or None."""
@@ -73,18 +104,16 @@ def _has_top_level_alternation(pattern: str) -> bool:
 def occurrence_form(pattern: str) -> str:
     """A pattern that occurs in a text exactly when ``pattern`` does, safe for Java.
 
-    Only a leading positive look-behind followed by an alternation-free rest is
-    rewritten; everything else is returned unchanged.
+    A leading positive look-behind followed by an alternation-free rest becomes a plain
+    sequence; all other look-behinds only get bounds.
     """
-    if pattern is None or not pattern.startswith("(?<="):
-        return pattern
-    end = _group_end(pattern, 0)
-    if end is None:
-        return pattern
-    body, rest = pattern[4:end], pattern[end + 1 :]
-    if _has_top_level_alternation(rest):
-        return pattern
-    return f"(?:{body})(?:{rest})"
+    if pattern is None:
+        return None
+    if pattern.startswith("(?<="):
+        end = _group_end(pattern, 0)
+        if end is not None and not _has_top_level_alternation(pattern[end + 1 :]):
+            return f"(?:{bounded_look_behinds(pattern[4:end])})(?:{bounded_look_behinds(pattern[end + 1 :])})"
+    return bounded_look_behinds(pattern)
 
 
 def any_of(patterns: list[str]) -> str:

@@ -23,6 +23,20 @@ def test_unbounded_lookbehind_keeps_its_meaning(spark):
     assert got == [bool(regex.search(pattern, t)) for t in titles] == [True, False, True, False]
 
 
+def test_look_behinds_keep_their_meaning_in_every_place(spark):
+    titles = ["FOO 12 cat", "FOO cat", "cat FOO 12", "dog", "a* cat", "FOO " + "x" * 3000 + " 12 cat"]
+    df = spark.createDataFrame([(t,) for t in titles], "title string")
+    for pattern in [
+        "(?<!FOO.*12.*)cat",
+        "(?<=FOO.*12.*)cat|dog",
+        "dog|(?<=FOO.+12.{1,})cat",
+        r"(?<![+*]\ )(cat)",
+        "(?:x|(?<=(?:FOO|BAR).*?12.*))cat",
+    ]:
+        got = [r[0] for r in df.select(F.col("title").rlike(occurrence_form(pattern))).collect()]
+        assert got == [bool(regex.search(pattern, t)) for t in titles], pattern
+
+
 def _dictionary(spark):
     tags = spark.createDataFrame(
         [(10, "PSA_9", 1, 1), (11, "Fake", 1, 2), (20, "A", 2, 3), (21, "B", 3, 4), (22, "Z", 4, 5), (23, "Lonely", None, 6)], TAGS
