@@ -23,6 +23,7 @@ from hammerprice.operators.rolling import rolling_median
 from hammerprice.operators.store import VersionedTable
 from hammerprice.plans import ingest as ig
 from hammerprice.plans import price_history as ph
+from hammerprice.plans.dictionary_edits import unclassified_title_words as words_without_product
 from hammerprice.plans.exclusions import price_history_exclusions as exclusions
 from hammerprice.plans.recovery import quarantined_pages
 from hammerprice.plans.recovery import recover_failed_auctions as recover
@@ -198,6 +199,12 @@ def ambiguous_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return rl.ambiguous_listings(_matched(Tables(spark, base_dir)))
 
 
+def unclassified_title_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Title words of the listings that match no product."""
+    t = Tables(spark, base_dir)
+    return words_without_product(t.listings, _dictionary(t))
+
+
 def unambiguous_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listings matching exactly one product, with dollar prices."""
     return ph.unambiguous_from(_annotated(Tables(spark, base_dir))).select(

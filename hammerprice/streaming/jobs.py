@@ -93,7 +93,8 @@ def stream_ingest(
     A file name already handled does nothing.  New ids continue from the largest
     id of the prior store and the rows already added, rising in order of handling.
     Handled files are retired into a log table (their names and batch), committed
-    after the rows they produced.
+    after the rows they produced.  A run stopped between the two keeps the rows and only
+    retires the files when it is repeated.
     """
     out = VersionedTable(spark, out_root)
     handled = VersionedTable(spark, out_root.rstrip("/") + "-handled")
@@ -102,15 +103,16 @@ def stream_ingest(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         part = _part(batch_id)
-        if out.has(part):
+        if handled.has(part):
             return
         done = handled.all_parts(handled_schema).select("file_name")
         fresh = batch.join(done, "file_name", "left_anti")
         first = fresh.groupBy("file_name").agg(F.min(F.struct("created_at", "file_id", "body")).alias("_f"))
         files = first.select("file_name", "_f.created_at", "_f.file_id", "_f.body")
-        store = prior_store.select(*RAW_COLUMNS).unionByName(out.all_parts(store_schema))
-        added, _ = ig.ingest_id_batches(files, item_pages, store)
-        out.append(added, part)
+        if not out.has(part):
+            store = prior_store.select(*RAW_COLUMNS).unionByName(out.all_parts(store_schema))
+            added, _ = ig.ingest_id_batches(files, item_pages, store)
+            out.append(added, part)
         handled.append(files.select("file_name", "file_id", F.lit(part).alias("batch")), part)
 
     stream = spark.readStream.schema(file_schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
