@@ -55,45 +55,25 @@ def _page_graph(pages: DataFrame, parts: DataFrame) -> DataFrame:
 def follow_pagination(starts: DataFrame, pages: DataFrame, parts: DataFrame) -> DataFrame:
     """Number each search's pages by following next links from its first page.
 
-    ``starts`` holds (search_term, url) of page 1.  Every iteration advances all
-    searches by one page with a join of the frontier (one row per live search,
-    broadcast when its counted size allows) against the page graph; a search
-    stops when its page has no next link, the target is not stored, or the
-    target was already visited by that search.  There is no depth limit: the
-    loop ends when no search advances.  Each frontier is written as a table so the
-    plan does not grow with the number of pages.
+    ``starts`` holds (search_term, url) of page 1.  A search stops when its page has no next
+    link, the target is not stored, or it was already visited by that search.  There is no
+    depth limit: links are doubled, so after k rounds each search knows its first 2^k
+    pages, and the loop ends when a round finds none.  A page met again keeps its first
+    number; all pages after it were met before, too, so loops end by themselves.
     """
     graph = materialize(_page_graph(pages, parts), "page-graph")
-    frontier = starts.join(graph, "url").select(
-        "search_term", F.lit(1).alias("page_no"), "page_id", "url", "next_href", F.array("url").alias("_visited")
-    )
-    frontier = materialize(frontier, "page-walk")
-    levels = [frontier]
-    while True:
-        live = frontier.where(F.col("next_href").isNotNull())
-        if fits(live, MAX_BROADCAST_ROWS):
-            live = F.broadcast(live)
-        step = (
-            graph.join(live.select("search_term", "page_no", "_visited", F.col("next_href").alias("url")), "url")
-            .where(~F.array_contains("_visited", F.col("url")))
-            .select(
-                "search_term",
-                (F.col("page_no") + 1).alias("page_no"),
-                "page_id",
-                "url",
-                "next_href",
-                F.array_append("_visited", F.col("url")).alias("_visited"),
-            )
-        )
-        step = materialize(step, "page-walk")
-        if step.isEmpty():
-            break
-        levels.append(step)
-        frontier = step
-    ordered = levels[0]
-    for level in levels[1:]:
-        ordered = ordered.unionByName(level)
-    return ordered.select("search_term", F.col("page_no").cast("int"), "page_id", "url")
+    stored = graph.select("url", "page_id")
+    links = graph.select(F.col("url").alias("_from"), F.col("next_href").alias("url")).join(stored.select("url"), "url", "left_semi")
+    walk = materialize(starts.join(stored.select("url"), "url", "left_semi").select("search_term", "url", F.lit(1).alias("page_no")), "page-walk")
+    known, found, step = 0, walk.count(), 1
+    while found > known:
+        links = materialize(links, "page-links")
+        ahead = walk.withColumnRenamed("url", "_from").join(links, "_from")
+        ahead = ahead.select("search_term", "url", (F.col("page_no") + step).alias("page_no"))
+        walk = materialize(walk.unionByName(ahead).groupBy("search_term", "url").agg(F.min("page_no").alias("page_no")), "page-walk")
+        known, found, step = found, walk.count(), 2 * step
+        links = links.withColumnRenamed("url", "_via").join(links.select(F.col("_from").alias("_via"), "url"), "_via").drop("_via")
+    return walk.join(stored, "url").select("search_term", F.col("page_no").cast("int").alias("page_no"), "page_id", "url")
 
 
 def term_results(page_order: DataFrame, links: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Like tagging, matching is row-local: the rule set is counted and turned into
 ``array_contains`` tests on literal tags, so listings are neither joined nor
 shuffled.  A rule set past the literal bound takes an equi-join on one required
 tag per rule (an "anchor"), then the full test; rules with no required tag are
-few by construction and are applied to every listing.
+tested in blocks against every listing.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hammerprice.functions import brace_list_to_array
-from hammerprice.operators.sizing import MAX_BROADCAST_ROWS, MAX_LITERAL_ENTRIES, collect_bounded, computed_once, fits
+from hammerprice.operators.sizing import MAX_BROADCAST_ROWS, MAX_LITERAL_ENTRIES, broadcast_if_small, collect_bounded, computed_once, fits
 
+RULES_PER_BLOCK = 1_000
+MAX_RULE_BLOCKS = 100
 MATCH_STRUCT = "struct<rule_id:int,card_id:string,card_value:int>"
 PRODUCT_STRUCT = "struct<card_id:string,card_value:int>"
 
@@ -73,8 +75,7 @@ def _literal_matches(tags: Column, rule_rows) -> tuple[Column, Column]:
 def _joined_matches(tag_lists: DataFrame, parsed: DataFrame, key: str) -> DataFrame:
     """Rule matches for large rule sets: equi-join on an anchor tag, then the full test.
 
-    Rules without a required tag match every listing not excluded; they are
-    applied as literal tests (their number is checked), never as a cross join.
+    Rules without a required tag match every listing not excluded (``_exclusion_matches``).
     """
     anchored = parsed.where(F.size("required") > 0).withColumn("anchor", F.col("required")[0])
     if fits(anchored, MAX_BROADCAST_ROWS):
@@ -85,16 +86,22 @@ def _joined_matches(tag_lists: DataFrame, parsed: DataFrame, key: str) -> DataFr
         (F.size(F.array_except("required", "tag_list")) == 0)
         & ~F.coalesce(F.arrays_overlap(F.coalesce("excluded", F.array().cast("array<string>")), "tag_list"), F.lit(False))
     ).select(key, "rule_id", "card_id", "card_value")
-    rows = collect_bounded(parsed.where(F.size("required") == 0), MAX_LITERAL_ENTRIES)
-    if rows is None:
-        raise ValueError("too many rules without a required tag to apply to every listing")
-    if not rows:
-        return passed
-    match_col, _ = _literal_matches(F.col("tag_list"), rows)
-    everywhere = tag_lists.select(key, F.explode(match_col).alias("m")).select(
-        key, "m.rule_id", "m.card_id", "m.card_value"
-    )
-    return passed.unionByName(everywhere)
+    return passed.unionByName(_exclusion_matches(tag_lists, parsed.where(F.size("required") == 0), key))
+
+
+def _exclusion_matches(tag_lists: DataFrame, rules: DataFrame, key: str) -> DataFrame:
+    """Matches of rules without a required tag: every listing that has none of the excluded tags.
+
+    Rules lie in blocks of about ``RULES_PER_BLOCK``; a listing meets each block once and only
+    matching rules come out of it.
+    """
+    blocks = max(1, -(-rules.count() // RULES_PER_BLOCK))
+    block = F.pmod(F.xxhash64("rule_id"), F.lit(blocks)).cast("int")
+    rule = F.struct("rule_id", "card_id", "card_value", F.coalesce("excluded", F.array().cast("array<string>")).alias("excluded"))
+    held = broadcast_if_small(rules.groupBy(block.alias("_block")).agg(F.collect_list(rule).alias("_rules")), MAX_RULE_BLOCKS)
+    met = tag_lists.select(key, "tag_list", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block")).join(held, "_block")
+    kept = F.filter("_rules", lambda r: ~F.coalesce(F.arrays_overlap(r["excluded"], F.col("tag_list")), F.lit(False)))
+    return met.select(key, F.explode(kept).alias("m")).select(key, "m.rule_id", "m.card_id", "m.card_value")
 
 
 def with_rule_matches(tag_lists: DataFrame, rules: DataFrame, key: str = "auction_id", max_literal: int = MAX_LITERAL_ENTRIES) -> DataFrame:
@@ -140,6 +147,28 @@ def listing_products(matched: DataFrame, key: str = "auction_id") -> DataFrame:
     )
 
 
+def rule_effects(matched: DataFrame, rules: DataFrame) -> DataFrame:
+    """What removing each single rule would do, all others staying.
+
+    ``matched``: the listings it matches.  ``sales_lost``: those whose only product rests on
+    this rule alone.  ``sales_gained``: ambiguous ones that would be left with one product.
+    Rules without a confidence name no product, so they lose and gain nothing.  Each listing
+    is judged by its own matches; only counts by rule are shuffled.
+    """
+    same_product = F.filter(
+        "rule_matches", lambda m: m["card_id"].eqNullSafe(F.col("_m.card_id")) & m["card_value"].isNotNull()
+    )
+    each = matched.select("rule_matches", F.size("products").alias("_products"), F.explode("rule_matches").alias("_m"))
+    decides = F.col("_m.card_value").isNotNull() & (F.size(same_product) == 1)
+    counts = each.groupBy(F.col("_m.rule_id").alias("rule_id")).agg(
+        F.count(F.lit(1)).alias("matched"),
+        F.count_if(decides & (F.col("_products") == 1)).alias("sales_lost"),
+        F.count_if(decides & (F.col("_products") == 2)).alias("sales_gained"),
+    )
+    known = parse_rules(rules).select("rule_id", "card_id")
+    return known.join(counts, "rule_id", "left").fillna(0, ["matched", "sales_lost", "sales_gained"])
+
+
 def classified_listings(matched: DataFrame, key: str = "auction_id") -> DataFrame:
     """Each product match with the listing's tag lists and scrape time."""
     return matched.select(key, F.explode("products").alias("p"), "tag_list", "group_list", "scrape_time").select(

@@ -53,14 +53,13 @@ def requested_ids(id_files: DataFrame) -> DataFrame:
     return dc.read_id_feed_bodies(id_files).select("auction_id").where(F.col("auction_id").isNotNull()).distinct()
 
 
-def ingest_id_batches(id_files: DataFrame, item_pages: DataFrame, store: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New store rows from the delivered batches, and the pages set aside with a reason.
+def store_requested(requested: DataFrame, item_pages: DataFrame, store: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """New store rows for the requested ids, and the pages set aside with a reason.
 
     Per requested id the valid page fetched first wins (ties to the smaller page
     id); ids already stored are skipped; new ids continue from the store's
     largest id in order of scrape time, then auction id.
     """
-    requested = requested_ids(id_files)
     candidates = page_candidates(requested, item_pages)
     chosen = first_valid_pages(candidates)
     fresh = dc.new_ids(chosen.select("auction_id"), store)
@@ -73,6 +72,11 @@ def ingest_id_batches(id_files: DataFrame, item_pages: DataFrame, store: DataFra
     return with_ids, quarantine
 
 
+def ingest_id_batches(id_files: DataFrame, item_pages: DataFrame, store: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``store_requested`` for the ids of the delivered batch files."""
+    return store_requested(requested_ids(id_files), item_pages, store)
+
+
 def dead_letter_ids(id_files: DataFrame, store: DataFrame, ingested: DataFrame, min_count: int = 2) -> DataFrame:
     """Requested ids not stored after ingest, dated by the latest batch file.
 

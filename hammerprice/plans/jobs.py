@@ -22,12 +22,15 @@ from hammerprice.operators import tagging as tg
 from hammerprice.operators.rolling import rolling_median
 from hammerprice.operators.store import VersionedTable
 from hammerprice.plans import ingest as ig
+from hammerprice.plans import market
 from hammerprice.plans import price_history as ph
+from hammerprice.plans.daily import NightlyRuns
 from hammerprice.plans.dictionary_edits import unclassified_title_words as words_without_product
 from hammerprice.plans.exclusions import price_history_exclusions as exclusions
 from hammerprice.plans.recovery import quarantined_pages
 from hammerprice.plans.recovery import recover_failed_auctions as recover
 from hammerprice.plans.refresh import PriceStore
+from hammerprice.plans.search_yield import saved_search_yield as search_yield
 from hammerprice.session import fresh_folder, materialize
 from hammerprice.sources.tables import RETRIED_ITEM_PAGES, Tables
 
@@ -199,6 +202,12 @@ def ambiguous_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     return rl.ambiguous_listings(_matched(Tables(spark, base_dir)))
 
 
+def product_rule_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product rule, the sales that removing it would lose and gain."""
+    t = Tables(spark, base_dir)
+    return rl.rule_effects(_matched(t), t.rules)
+
+
 def unclassified_title_words(spark: SparkSession, base_dir: str) -> DataFrame:
     """Title words of the listings that match no product."""
     t = Tables(spark, base_dir)
@@ -364,6 +373,18 @@ def search_request_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     return dc.search_request_urls(Tables(spark, base_dir).cursors)
 
 
+def _grown_store(t: Tables) -> DataFrame:
+    """The stored listings and those of the delivered id batches."""
+    added, _ = ig.ingest_id_batches(t.id_batch_files, t.item_pages, t.listings)
+    return t.listings.select(*ls.RAW_COLUMNS).unionByName(added)
+
+
+def saved_search_yield(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Results, stored auctions and usable sales of each saved search, once the delivered batches are stored."""
+    t = Tables(spark, base_dir)
+    return search_yield(t.cursors, search_results(t), _grown_store(t), t.rates, _dictionary(t))
+
+
 def _page_order(t: Tables) -> DataFrame:
     parts = pg.search_page_parts(t.search_pages)
     return dc.follow_pagination(dc.search_request_urls(t.cursors), t.search_pages, parts)
@@ -376,7 +397,7 @@ def search_page_order(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def search_results(t: Tables) -> DataFrame:
     """All results of every saved search, in order: search_term, page_no, pos, seq, auction_id."""
-    parts = pg.search_page_parts(t.search_pages)
+    parts = materialize(pg.search_page_parts(t.search_pages), "search-pages")  # each page is parsed once
     order = dc.follow_pagination(dc.search_request_urls(t.cursors), t.search_pages, parts)
     return dc.term_results(order, pg.search_result_links(parts))
 
@@ -502,11 +523,25 @@ def price_history_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def daily_run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One daily run (discovery to refresh) in a fresh work folder; the refreshed history."""
-    from hammerprice.plans.daily import daily_run as run_day
+def value_new_auctions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newly fetched sales beside the price of the same card and condition in the month before."""
+    t = Tables(spark, base_dir)
+    added, _ = ig.ingest_id_batches(t.id_batch_files, t.item_pages, t.listings)
+    return market.value_new_auctions(added, t.listings, t.rates, _dictionary(t))
 
-    return run_day(spark, Tables(spark, base_dir), fresh_folder(spark, "daily"), "day-1")
+
+def market_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly price index of the whole market from the corrected price history."""
+    t = Tables(spark, base_dir)
+    return market.market_price_index(ph.price_history(t.listings, t.rates, _dictionary(t), ph.CORRECTED_RULES, ordered=False))
+
+
+def daily_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One nightly run (discovery to refresh) in a fresh work folder; the refreshed history."""
+    t = Tables(spark, base_dir)
+    runs = NightlyRuns(spark, fresh_folder(spark, "nightly-runs"), t)
+    runs.run("1", search_results(t), t.item_pages, t.read(RETRIED_ITEM_PAGES), t.rate_pages)
+    return runs.prices.history()
 
 
 def rebuild_on_dictionary_change(spark: SparkSession, base_dir: str) -> DataFrame:

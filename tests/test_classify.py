@@ -106,3 +106,32 @@ def test_integrity_report_kinds(spark):
     assert ("tag_without_pattern", "Lonely", None) in report
     assert ("tag_without_group", "Lonely", None) in report
     assert ("rule_without_confidence", "3", None) in report
+
+
+def _products(rules, tags, without=None):
+    """Brute force: the products of a listing, one rule left out."""
+    return {
+        card
+        for rule_id, card, required, excluded, value in rules
+        if rule_id != without and value is not None and set(required) <= set(tags) and not set(excluded) & set(tags)
+    }
+
+
+def test_rule_effects_equal_leaving_each_rule_out(spark, monkeypatch):
+    monkeypatch.setattr(rl, "RULES_PER_BLOCK", 2)
+    rules = [
+        (1, "X", ["a"], [], 100), (2, "X", ["a", "b"], [], 50), (3, "Y", ["b"], ["c"], 100), (4, "Z", [], ["a", "c"], 100),
+        (5, "Z", [], ["b"], None), (6, "W", ["c"], [], 100), (7, "W", ["c"], [], 100), (8, "V", [], ["a", "b", "c"], 50), (9, "U", ["q"], [], 50),
+    ]
+    text = [(i, card, "{" + ",".join(r) + "}", "{" + ",".join(e) + "}", v) for i, card, r, e, v in rules]
+    table = spark.createDataFrame(text, "id int, card_name string, tag_combinations string, tag_exclusions string, card_value int")
+    listings = [(str(k), [t for t, bit in zip("abcd", (1, 2, 4, 8)) if k & bit]) for k in range(1, 16)]
+    lists = spark.createDataFrame(listings, "auction_id string, tag_list array<string>")
+    expect = {}
+    for rule_id, card, required, excluded, _ in rules:
+        hits = [tags for _, tags in listings if set(required) <= set(tags) and not set(excluded) & set(tags)]
+        change = [(len(_products(rules, tags)), len(_products(rules, tags, rule_id))) for tags in hits]
+        expect[rule_id] = (card, len(hits), change.count((1, 0)), change.count((2, 1)))
+    for max_literal in (100, 2):  # literal tests, and joined rules in blocks
+        got = rl.rule_effects(rl.with_rule_matches(lists, table, max_literal=max_literal), table).collect()
+        assert {r.rule_id: (r.card_id, r.matched, r.sales_lost, r.sales_gained) for r in got} == expect

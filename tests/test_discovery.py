@@ -69,3 +69,17 @@ def test_batches_of_25_and_anti_join(spark):
     assert dc.id_batches(dc.number_batches(ids.limit(0))).count() == 0
     stored = spark.createDataFrame([("id001",), ("ID002",)], "auction_id string")
     assert dc.new_ids(ids, stored).count() == 59
+
+
+def test_page_order_of_long_chains_and_loops(spark, scratch):
+    spark.sparkContext.setCheckpointDir(scratch)
+    t0 = dt.datetime(2024, 6, 1)
+    follow = {f"u{k}": f"u{k + 1}" for k in range(12)} | {"u12": "u9", "s": "s", "end": "unstored", "last": None}
+    pages = spark.createDataFrame([(k, url, "", t0) for k, url in enumerate(follow)], PAGES)
+    parts = spark.createDataFrame([(k, [], target) for k, target in enumerate(follow.values())], "page_id bigint, hrefs array<string>, next_href string")
+    starts = spark.createDataFrame([("a", "u0"), ("b", "u11"), ("c", "s"), ("d", "end"), ("e", "last"), ("f", "unstored")], "search_term string, url string")
+    walks = {}
+    for r in dc.follow_pagination(starts, pages, parts).orderBy("search_term", "page_no").collect():
+        walks.setdefault(r.search_term, []).append((r.page_no, r.url))
+    expect = {"a": [f"u{k}" for k in range(13)], "b": ["u11", "u12", "u9", "u10"], "c": ["s"], "d": ["end"], "e": ["last"]}
+    assert walks == {term: list(enumerate(urls, 1)) for term, urls in expect.items()}
