@@ -26,8 +26,9 @@ from hammerprice.plans import market
 from hammerprice.plans import price_history as ph
 from hammerprice.plans.daily import NightlyRuns
 from hammerprice.plans.dictionary_edits import unclassified_title_words as words_without_product
+from hammerprice.plans.discovery_runs import DiscoveryRuns
 from hammerprice.plans.exclusions import price_history_exclusions as exclusions
-from hammerprice.plans.recovery import quarantined_pages
+from hammerprice.plans.recovery import quarantined_pages, write_dated_id_arrays
 from hammerprice.plans.recovery import recover_failed_auctions as recover
 from hammerprice.plans.refresh import PriceStore
 from hammerprice.plans.search_yield import saved_search_yield as search_yield
@@ -51,8 +52,8 @@ def _clean(t: Tables) -> DataFrame:
 
 
 def current_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The listing store as the transform sees it: one row per auction, smallest id first."""
-    return _current(Tables(spark, base_dir))
+    """The listing store as the transform sees it, as a table: one row per auction, smallest id first."""
+    return materialize(_current(Tables(spark, base_dir)), "current-listings")
 
 
 def normalize_titles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -71,10 +72,10 @@ def parse_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_amounts_lenient(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Digit-only amounts with digitless texts set to null and labelled."""
-    return ls.parse_amounts_lenient(_current(Tables(spark, base_dir))).select(
-        "auction_id", "price", "tax_raw", "bad_amount"
-    )
+    """Digit-only amounts with digitless texts set to null and labelled; labelled rows go to a quarantine table, too."""
+    parsed = ls.parse_amounts_lenient(_current(Tables(spark, base_dir))).select("auction_id", "price", "tax_raw", "bad_amount")
+    materialize(parsed.where("bad_amount"), "bad-amounts")
+    return parsed
 
 
 def derive_tax_total(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,8 +92,10 @@ def decode_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean listings."""
-    return _clean(Tables(spark, base_dir))
+    """Clean listings, also as the session's view ``clean_listings``."""
+    clean = _clean(Tables(spark, base_dir))
+    clean.createOrReplaceTempView("clean_listings")
+    return clean
 
 
 def flag_deletion_category(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,8 +104,10 @@ def flag_deletion_category(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Constraint violations of every scraped row."""
-    return ls.validate_listings(Tables(spark, base_dir).listings).select("id", "auction_id", "violations")
+    """Constraint violations of every scraped row; rows with nulls or long titles go to a quarantine table, too."""
+    marked = ls.validate_listings(Tables(spark, base_dir).listings)
+    materialize(ls.quarantined(marked), "quarantined-listings")
+    return marked.select("id", "auction_id", "violations")
 
 
 def listing_high_water_mark(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,7 +151,7 @@ def priced_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     clean = _clean(t)
     day_rates = rt.daily_rates(clean, t.rates, "observed", days=rt.store_sale_days(t.listings))
-    return rt.convert_currency(clean, day_rates).select(*rt.PRICED_COLUMNS)
+    return materialize(rt.convert_currency(clean, day_rates).select(*rt.PRICED_COLUMNS), "priced-listings")
 
 
 # ---- tags and products ----------------------------------------------------------
@@ -175,7 +180,7 @@ def tag_listings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def listing_tag_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     """Aligned tag and group lists per tagged listing."""
-    return tg.listing_tag_lists(_tagged(Tables(spark, base_dir)))
+    return materialize(tg.listing_tag_lists(_tagged(Tables(spark, base_dir))), "listing-tags")
 
 
 def _matched(t: Tables) -> DataFrame:
@@ -189,12 +194,12 @@ def match_product_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def listing_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Listing and product pairs with the best confidence."""
-    return rl.listing_products(_matched(Tables(spark, base_dir)))
+    return materialize(rl.listing_products(_matched(Tables(spark, base_dir))), "listing-products")
 
 
 def classified_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product matches with tag lists and scrape time."""
-    return rl.classified_listings(_matched(Tables(spark, base_dir)))
+    return materialize(rl.classified_listings(_matched(Tables(spark, base_dir))), "classified-listings")
 
 
 def ambiguous_listings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -323,13 +328,15 @@ def rolling_median_prices(spark: SparkSession, base_dir: str) -> DataFrame:
 def price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """The flagship price history with the legacy pipeline's rules."""
     t = Tables(spark, base_dir)
-    return ph.price_history(t.listings, t.rates, _dictionary(t), ph.LEGACY_RULES)
+    history = ph.price_history(t.listings, t.rates, _dictionary(t), ph.LEGACY_RULES)
+    return materialize(history, "price-history").orderBy(*ph.HISTORY_ORDER)
 
 
 def price_history_corrected(spark: SparkSession, base_dir: str) -> DataFrame:
     """The price history with as-of rates, null-free baselines and the corrected filter."""
     t = Tables(spark, base_dir)
-    return ph.price_history(t.listings, t.rates, _dictionary(t), ph.CORRECTED_RULES)
+    history = ph.price_history(t.listings, t.rates, _dictionary(t), ph.CORRECTED_RULES)
+    return materialize(history, "corrected-price-history").orderBy(*ph.HISTORY_ORDER)
 
 
 # ---- stored pages -------------------------------------------------------------------
@@ -408,10 +415,15 @@ def ids_before_cursor(spark: SparkSession, base_dir: str) -> DataFrame:
     return dc.take_until_cursor(search_results(t), t.cursors, emit_head=False)
 
 
+def _first_run(t: Tables) -> tuple[DiscoveryRuns, DataFrame]:
+    """One discovery run in a folder of its own: batch files, then promoted cursors; and its finds."""
+    runs = DiscoveryRuns(t.spark, fresh_folder(t.spark, "discovery"), t.cursors)
+    return runs, runs.run("1", search_results(t), t.listings, emit_head=False)
+
+
 def advance_cursors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The next cursor of each saved search."""
-    t = Tables(spark, base_dir)
-    return dc.advance_cursors(search_results(t), t.cursors)
+    """The next cursor of each saved search, promoted after the run's batch files were written."""
+    return _first_run(Tables(spark, base_dir))[0].cursors()
 
 
 def unseen_auction_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -421,17 +433,13 @@ def unseen_auction_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_id_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The unseen ids split into numbered batches of at most 25."""
-    t = Tables(spark, base_dir)
-    unseen = dc.new_ids(dc.take_until_cursor(search_results(t), t.cursors), t.listings)
-    return dc.id_batches(dc.number_batches(unseen))
+    """The unseen ids in numbered batches of at most 25, written as one JSON array file each."""
+    return dc.id_batches(_first_run(Tables(spark, base_dir))[1])
 
 
 def discover_new_auctions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily discovery: each unseen id with its batch number."""
-    t = Tables(spark, base_dir)
-    unseen = dc.new_ids(dc.take_until_cursor(search_results(t), t.cursors), t.listings)
-    return dc.number_batches(unseen)
+    """Daily discovery: each unseen id with the number of the batch file that lists it."""
+    return _first_run(Tables(spark, base_dir))[1]
 
 
 def read_id_feed_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -447,24 +455,33 @@ def item_request_urls(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- ingest ---------------------------------------------------------------------------
 
 
+def _ingest(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """The delivered batches ingested: tables of the rows added and of the ids still missing.
+
+    Pages set aside become a table, the missing ids a JSON array file under their run date.
+    """
+    added, set_aside = ig.ingest_id_batches(t.id_batch_files, t.item_pages, t.listings)
+    added = materialize(added, "listings-added")
+    materialize(set_aside, "quarantine")
+    missing = materialize(ig.dead_letter_ids(t.id_batch_files, t.listings, added), "missing-auctions")
+    write_dated_id_arrays(missing, fresh_folder(t.spark, "failed"))
+    return added, missing
+
+
 def ingest_id_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """New store rows extracted from the pages of the delivered id batches."""
-    t = Tables(spark, base_dir)
-    added, _ = ig.ingest_id_batches(t.id_batch_files, t.item_pages, t.listings)
-    return added
+    return _ingest(Tables(spark, base_dir))[0]
 
 
 def dead_letter_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requested ids still missing after ingest (written only when two or more)."""
-    t = Tables(spark, base_dir)
-    added, _ = ig.ingest_id_batches(t.id_batch_files, t.item_pages, t.listings)
-    return ig.dead_letter_ids(t.id_batch_files, t.listings, added)
+    return _ingest(Tables(spark, base_dir))[1]
 
 
 def ingest_rate_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fetched daily quotes for dates the rate table lacks."""
+    """Fetched daily quotes for dates the rate table lacks, as a table to add to it."""
     t = Tables(spark, base_dir)
-    return ig.ingest_rate_pages(t.rate_pages, t.rates)
+    return materialize(ig.ingest_rate_pages(t.rate_pages, t.rates), "rates-added")
 
 
 def late_rate_repricing(spark: SparkSession, base_dir: str) -> DataFrame:

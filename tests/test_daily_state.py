@@ -9,8 +9,11 @@ import pytest
 from hammerprice.operators.store import VersionedTable
 from hammerprice.plans import ingest as ig
 from hammerprice.plans import jobs
+from hammerprice.plans.daily import NightlyRuns
 from hammerprice.plans.discovery_runs import DiscoveryRuns, later_results
-from hammerprice.plans.recovery import recover_failed_auctions
+from hammerprice.plans.price_history import CORRECTED_RULES, Dictionary, price_history
+from hammerprice.plans.recovery import recover_failed_auctions, write_dated_id_arrays
+from hammerprice.session import materialize
 from hammerprice.sources.tables import Tables
 
 RESULTS = "search_term string, seq int, auction_id string"
@@ -72,3 +75,40 @@ def test_exclusion_reasons_agree_with_both_histories(spark, small_dir):
     assert sorted(r.auction_id for r in rows) == sorted(r.auction_id for r in jobs.current_listings(spark, small_dir).collect())
     for column, history in (("reason", jobs.price_history), ("corrected_reason", jobs.price_history_corrected)):
         assert {r.auction_id for r in rows if r[column] == "kept"} == {r.auction_id for r in history(spark, small_dir).collect()}
+
+
+def test_stopped_nights_end_like_a_rebuild(spark, small_dir, scratch, monkeypatch):
+    t = Tables(spark, small_dir)
+    t.rules = t.rules.where("id % 4 = 0")  # fewer products make a faster test
+    results = materialize(jobs.search_results(t), "search-results")
+    newest = results.select("search_term").distinct().selectExpr("search_term", "60 as n")
+    runs = NightlyRuns(spark, scratch, t, CORRECTED_RULES)
+
+    def stop(*_):
+        raise OSError("stopped for the test")
+
+    nights = [("1", later_results(results, newest), runs.added_rates, "append"), ("2", results, runs.prices, "_recompute_touched")]
+    for night, listed, owner, step in nights:
+        pages = (t.item_pages, t.read("retried_item_pages"), t.rate_pages)
+        with monkeypatch.context() as patch:
+            patch.setattr(owner, step, stop)
+            with pytest.raises(OSError):
+                runs.run(night, listed, *pages)
+        runs.run(night, listed, *pages)
+    rows = runs.report().collect()
+    stored = {r.auction_id for r in runs.listings().select("auction_id").collect()}
+    assert len(rows) == len({r.auction_id for r in rows}) and {r.outcome for r in rows} == {"stored", "recovered", "missing"}
+    assert all((r.auction_id in stored) == (r.outcome != "missing") for r in rows)
+    assert all(r.night == "1" for r in rows if r.outcome == "recovered")
+    failed = {night: json.loads(spark.read.text(f"{scratch}/failed/{night}").first()[0]) for night in "12"}
+    assert failed["2"] == sorted(r.auction_id for r in rows if r.night == "2" and r.outcome == "missing")
+    assert failed["1"] == sorted(r.auction_id for r in rows if r.night == "1" and r.outcome != "stored")
+    rebuilt = price_history(runs.listings(), runs.rates(), Dictionary(t.tags, t.patterns, t.rules), CORRECTED_RULES, ordered=False)
+    assert sorted(map(str, runs.prices.history().collect())) == sorted(map(str, rebuilt.collect()))
+
+
+def test_failed_auctions_are_written_under_their_day(spark, small_dir, scratch):
+    missing = jobs.dead_letter_ids(spark, small_dir)
+    write_dated_id_arrays(missing, f"{scratch}/failed")
+    ids = sorted(r.auction_id for r in missing.collect())
+    assert ids and [json.loads(r.value) for r in spark.read.text(f"{scratch}/failed").collect()] == [ids]
