@@ -185,13 +185,15 @@ def spans_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _count(spans: str, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
+
+
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and positions of personal data in every row of the ``documents`` table."""
+    """Positions of personal data in every row of the ``documents`` table, and counts of the known formats."""
     found = find_personal_data(read_table(spark, folder, "documents"))
     every = F.array_sort(F.concat("base", "added"))
-    counts = [
-        F.size(F.filter(every, lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{name}") for k, name in enumerate(KINDS)
-    ]
+    counts = [_count("base", kind).alias(f"n_{name}") for kind, name in enumerate(KINDS)]
     return found.select(
         F.col("id").alias("doc_id"), *counts, F.sha2(spans_text(F.col("base")), 256).alias("base_sha256"), spans_text(every).alias("spans")
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import corpus_pipeline
 from hammerprice.llm.neighbours import nearest
-from hammerprice.llm.personal_data import KINDS, find_personal_data
+from hammerprice.llm.personal_data import KINDS, document_personal_data, find_personal_data
 from hammerprice.llm.toxicity import is_toxic, toxicity_chain
 
 SCHEMA = "doc_id bigint, text string"
@@ -31,6 +31,16 @@ def test_formats_and_positions(spark):
     assert find_personal_data(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_counts_are_those_of_the_known_formats(spark, scratch):
+    texts = [(k, f"please write to user{k}@mail.example now") for k in range(9)]
+    texts += [(20, "please write to box77-office now"), (21, "1.2.3.4 and 5.6.7.8 or +49 151 5550100, a@b.example c@d.example")]
+    spark.createDataFrame(texts, SCHEMA).write.parquet(f"{scratch}/documents.parquet")
+    out = {r.doc_id: r for r in document_personal_data(spark, scratch).collect()}
+    counts = {k: (r.n_email, r.n_ip, r.n_card, r.n_phone) for k, r in out.items()}
+    assert counts == {k: (1, 0, 0, 0) for k in range(9)} | {20: (0, 0, 0, 0), 21: (2, 2, 0, 1)}
+    assert out[20].spans == "email:16:28"  # found by its neighbours, so listed but not counted
+
+
 def test_trusted_patterns_find_other_formats(spark):
     texts = [(k, f"please write to user{k}@mail.example now") for k in range(9)]
     texts += [(20, "please write to box77-office now"), (21, "he paid for 12 apples today")]
