@@ -42,6 +42,13 @@ def test_removed_bytes_equal_brute_force(spark, size):
         assert rows[i].n_bytes == len(text)
 
 
+def test_no_text_of_a_large_batch_is_passed_over(spark):
+    # 1,200 made-up texts of 8 KB in one task; each is there twice, so nothing may be left of them.
+    texts = [random.Random(k % 600).randbytes(4096).hex() for k in range(1200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    assert remove_repeats(docs, size=400).where("length(kept) > 0").count() == 0
+
+
 @pytest.mark.parametrize("most", [20_000, 1])
 def test_every_occurrence_is_found_when_anchors_are_crowded(spark, monkeypatch, most):
     monkeypatch.setattr(repeats, "_COPIES_AT_ONCE", most)
