@@ -1,7 +1,8 @@
 """Connected components of a link table, by alternating star contractions.
 
 Each round is two grouped minimums over the links, so no component is ever held in
-one place: a component of any size costs one row per node.
+one place: a component of any size costs one row per node.  Links are dealt by node at
+any size, as they grow with the corpus.
 """
 
 from __future__ import annotations
@@ -39,4 +40,4 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _star(links: DataFrame) -> DataFrame:
     """``links`` with ``low``: the smallest of a node ``a`` and its neighbours ``b``."""
     lows = links.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-    return links.join(lows, "a")
+    return links.join(lows.hint("merge"), "a")

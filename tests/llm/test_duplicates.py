@@ -7,7 +7,7 @@ import random
 import xxhash
 
 from hammerprice.llm.benchmark_overlap import overlaps
-from hammerprice.llm.components import connected_components
+from hammerprice.llm.components import _star, connected_components
 from hammerprice.llm.passages import remove_repeated_passages
 from hammerprice.llm.simhash import fingerprint, near_duplicates
 from hammerprice.llm.site_lines import remove_site_boilerplate
@@ -115,3 +115,11 @@ def test_sites_without_a_name_count(spark):
         docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
         out = {r.doc_id: r.text for r in remove_site_boilerplate(docs, min_sites=8).collect()}
         assert out == {0: "own 0\nmenu"} | {i: f"own {i}" for i in range(1, 8)}
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_links_stay_off_the_driver(spark):
+    assert "Broadcast" not in _plan(_star(spark.range(9).selectExpr("id as a", "id + 1 as b")))
