@@ -110,7 +110,7 @@ def linked_pairs(groups: DataFrame, max_bits: int) -> DataFrame:
     for shift in (4, 2, 1):  # the lowest bit of each group becomes 1 if the group differs
         folded = folded.bitwiseOR(F.shiftrightunsigned(folded, shift))
     return a.join(
-        b,
+        b.hint("merge"),  # the cells are many times their stored size, so never broadcast
         (F.col("a.seen") == F.col("b.seen"))
         & (F.col("a.cell") == F.col("b.cell"))
         & (F.col("a.fingerprint") < F.col("b.fingerprint"))
@@ -136,10 +136,10 @@ def near_duplicates(
     nodes = materialize(nodes, "fingerprint-nodes")
     found = connected_components(linked_pairs(nodes, max_bits))
     classes = materialize(
-        nodes.join(found, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component")),
+        nodes.join(found.hint("merge"), "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component")),
         "fingerprint-components",
     )
-    return prints.join(classes, "fingerprint", "left").select("id", "fingerprint", "component")
+    return prints.join(classes.hint("merge"), "fingerprint", "left").select("id", "fingerprint", "component")
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

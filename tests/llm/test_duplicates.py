@@ -9,7 +9,7 @@ import xxhash
 from hammerprice.llm.benchmark_overlap import overlaps
 from hammerprice.llm.components import _star, connected_components
 from hammerprice.llm.passages import remove_repeated_passages
-from hammerprice.llm.simhash import fingerprint, near_duplicates
+from hammerprice.llm.simhash import fingerprint, linked_pairs, near_duplicates
 from hammerprice.llm.site_lines import remove_site_boilerplate
 
 SCHEMA = "doc_id bigint, text string, id string, component int"  # the last two only clash with names in use
@@ -123,3 +123,7 @@ def _plan(df):
 
 def test_links_stay_off_the_driver(spark):
     assert "Broadcast" not in _plan(_star(spark.range(9).selectExpr("id as a", "id + 1 as b")))
+
+
+def test_fingerprints_stay_off_the_driver(spark):
+    assert "Broadcast" not in _plan(linked_pairs(spark.range(9).selectExpr("id as node", "id * 3 as fingerprint"), 4))
