@@ -1,8 +1,9 @@
 """Exact nearest vectors by integer inner product, in tiles.
 
 Vectors are packed into shards of a few thousand rows, the queries among them into
-smaller tiles.  A task multiplies one query tile with one shard and keeps the best few
-of each query; these short lists are merged level by level until one is left.
+smaller tiles.  A task reads some of the shards and a few of the tiles, multiplies each
+tile with each shard and keeps the best few of each query; of these short lists the best
+few are the result.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hammerprice.session import materialize
@@ -19,9 +20,9 @@ from hammerprice.sources.tables import read_table
 
 _SHARD_ROWS = 8192
 _TILE_ROWS = 1024
-_MERGED_AT_ONCE = 16
+_TILES_A_TASK = 16
 _EXACT_DOUBLE = 2.0**53
-_TILE = "tile bigint, ids binary, width int, cells binary"
+_TILE = "ids binary, width int, cells binary"
 
 
 def finite_vector(column: str) -> Column:
@@ -67,13 +68,19 @@ def _tiles(rows: DataFrame, size: int) -> DataFrame:
                     row[: len(vector)] = vector
                 ids = part["id"].to_numpy().astype("<i8")
                 yield pa.record_batch(
-                    [pa.array([int(ids[0])]), pa.array([ids.tobytes()]), pa.array([cells.shape[1]], pa.int32()), pa.array([cells.tobytes()])],
-                    names=["tile", "ids", "width", "cells"],
+                    [pa.array([ids.tobytes()]), pa.array([cells.shape[1]], pa.int32()), pa.array([cells.tobytes()])],
+                    names=["ids", "width", "cells"],
                 )
 
     return rows.mapInArrow(pack, _TILE)
 
 
+def every_pair(shards: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Each stored shard beside each stored tile, read where they meet: neither side is copied or collected."""
+    few = tiles.coalesce(max(1, -(-tiles.count() // _TILES_A_TASK)))
+    return shards.hint("shuffle_replicate_nl").crossJoin(few)
+
+
 def _scores(queries: np.ndarray, shard: np.ndarray) -> np.ndarray:
     """Inner products; shorter vectors count as padded with zeros.
 
@@ -87,8 +94,8 @@ def _scores(queries: np.ndarray, shard: np.ndarray) -> np.ndarray:
     return a @ b.T
 
 
-def _best(row: dict, count: int) -> list[dict]:
-    """For each query of the tile, its best rows of the shard: highest score, then smallest id."""
+def _best(row: dict, count: int) -> Iterator[tuple[int, int, int]]:
+    """``query, id, score`` of the best rows of the shard for each query: highest score, then smallest id."""
     ids, others = np.frombuffer(row["ids"], "<i8"), np.frombuffer(row["shard_ids"], "<i8")
     scores = _scores(
         np.frombuffer(row["cells"]).reshape(len(ids), -1), np.frombuffer(row["shard_cells"]).reshape(len(others), -1)
@@ -96,16 +103,13 @@ def _best(row: dict, count: int) -> list[dict]:
     own = np.minimum(np.searchsorted(others, ids), len(others) - 1)
     same = np.flatnonzero(others[own] == ids)
     scores[same, own[same]] = -np.inf
-    best: list[list[dict]] = [[] for _ in ids]
     lines = np.arange(len(ids))
     for _ in range(min(count, len(others))):
         at = scores.argmax(1)  # the first, so the smallest id, of equal scores
-        for query, column, score in zip(lines, at, scores[lines, at]):
+        for query, column, score in zip(ids, at, scores[lines, at]):
             if score != -np.inf:
-                whole = max(-(2**63) + 1, min(2**63 - 1, int(score)))
-                best[query].append({"below": -whole, "id": int(others[column])})
+                yield int(query), int(others[column]), max(-(2**63) + 1, min(2**63 - 1, int(score)))
         scores[lines, at] = -np.inf
-    return [{"query": int(q), "shard": row["shard"], "best": b} for q, b in zip(ids, best)]
 
 
 def nearest(
@@ -120,34 +124,17 @@ def nearest(
     """
     shards = materialize(_tiles(integer_vectors(vectors, id_col, vector_col, scale), _SHARD_ROWS), "shards")
     tiles = materialize(_tiles(integer_vectors(queries, id_col, vector_col, scale), _TILE_ROWS), "query-tiles")
-    numbers = [r["tile"] for r in shards.select("tile").collect()]
-    at = F.array(*[F.lit(n) for n in sorted(numbers)]).cast("array<bigint>")
-    pairs = tiles.select("ids", "cells", F.posexplode(at).alias("shard", "tile")).join(
-        shards.select("tile", F.col("ids").alias("shard_ids"), F.col("cells").alias("shard_cells")), "tile"
-    )
+    pairs = every_pair(shards.select(F.col("ids").alias("shard_ids"), F.col("cells").alias("shard_cells")), tiles.select("ids", "cells"))
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.schema(
-            [("query", pa.int64()), ("shard", pa.int32()), ("best", pa.list_(pa.struct([("below", pa.int64()), ("id", pa.int64())])))]
-        )
         for batch in batches:
             for k in range(batch.num_rows):
-                yield pa.RecordBatch.from_pylist(_best(batch.slice(k, 1).to_pylist()[0], count), kind)
-
-    lists = pairs.drop("tile").mapInArrow(select, "query bigint, shard int, best array<struct<below:bigint,id:bigint>>")
-    left = len(numbers)
-    while left > 1:
-        lists = (
-            lists.groupBy("query", F.floor(F.col("shard") / _MERGED_AT_ONCE).cast("int").alias("shard"))
-            .agg(F.slice(F.array_sort(F.flatten(F.collect_list("best"))), 1, count).alias("best"))
-        )
-        left = -(-left // _MERGED_AT_ONCE)
-    return lists.select("query", F.posexplode("best").alias("place", "hit")).select(
-        F.col("query").alias("query_id"),
-        (F.col("place") + 1).alias("rank"),
-        F.col("hit.id").alias("id"),
-        (-F.col("hit.below")).alias("score"),
-    )
+                columns = list(zip(*_best(batch.slice(k, 1).to_pylist()[0], count))) or [()] * 3
+                yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["query_id", "id", "score"])
+
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    hits = pairs.mapInArrow(select, "query_id bigint, id bigint, score bigint").withColumn("rank", F.row_number().over(best))
+    return hits.where(F.col("rank") <= count).select("query_id", "rank", "id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,3 +103,9 @@ def test_nearest_equals_brute_force(spark):
     found = nearest(frame, frame.where("vec_id % 10 = 0"), count=4)
     assert sorted(map(tuple, found.collect())) == expected
     assert nearest(frame.limit(0), frame, count=4).count() == 0
+
+
+def test_vectors_stay_off_the_driver(spark):
+    frame = spark.createDataFrame([(k, [k / 7, 1.0]) for k in range(9)], "vec_id bigint, embedding array<double>")
+    plan = nearest(frame, frame, count=2)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and "CartesianProduct" in plan
