@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hammerprice.llm.neighbours import finite_vector, whole_steps
+from hammerprice.llm.neighbours import every_pair, finite_vector, whole_steps
 from hammerprice.session import materialize
 
 _SHARD_ROWS = 8192
@@ -138,7 +138,7 @@ def _long(score: float) -> int:
 _HITS = "anchor bigint, positive bigint, id bigint, score bigint"
 
 
-def _search(anchors: DataFrame, shards: DataFrame, parts: int, find: Callable, count: int, key: list[str]) -> DataFrame:
+def _search(anchors: DataFrame, shards: DataFrame, find: Callable, count: int, key: list[str]) -> DataFrame:
     """``find`` for every anchor in every shard, and the best ``count`` of each ``key``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,8 +149,7 @@ def _search(anchors: DataFrame, shards: DataFrame, parts: int, find: Callable, c
                 columns = list(zip(*hits)) if hits else [()] * 4
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["anchor", "positive", "id", "score"])
 
-    tiles = anchors.select("rows", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("shard"))
-    pairs = tiles.join(shards.withColumnRenamed("rows", "shard_rows"), "shard")
+    pairs = every_pair(shards.select(F.col("rows").alias("shard_rows")), materialize(anchors.select("rows"), "anchors"))
     best = Window.partitionBy(*key).orderBy(F.desc("score"), "id")
     return pairs.select("rows", "shard_rows").mapInArrow(run, _HITS).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count)
 
@@ -188,16 +187,16 @@ def hard_negatives(
     anchors = rows.withColumn(id_col, F.col("id")).where(is_anchor).select("id", "label", "vector")
     tiles = _parts(anchors, _TILE_ANCHORS)
 
-    found = _search(_dealt(anchors, tiles, ["id", "label", "vector"], "tile"), shards, parts, _positives, positives, ["anchor"])
+    found = _search(_dealt(anchors, tiles, ["id", "label", "vector"], "tile"), shards, _positives, positives, ["anchor"])
     found = materialize(found.select("anchor", F.col("id").alias("positive"), F.col("score").alias("positive_score")), "positives")
     share = F.col("positive_score").cast("decimal(30,0)")
     window = F.struct(
         "positive", F.ceil(share * low / 100).cast("bigint").alias("low"), F.floor(share * high / 100).cast("bigint").alias("high")
     )
     windows = found.where("positive_score >= 0").groupBy(F.col("anchor").alias("id")).agg(F.collect_list(window).alias("windows"))
-    aimed = _dealt(anchors.join(windows, "id"), tiles, ["id", "label", "vector", "windows"], "tile")
-    hits = _search(aimed, shards, parts, _negatives, negatives, ["anchor", "positive"])
-    return hits.join(found, ["anchor", "positive"]).select(
+    aimed = _dealt(anchors.join(windows.hint("merge"), "id"), tiles, ["id", "label", "vector", "windows"], "tile")
+    hits = _search(aimed, shards, _negatives, negatives, ["anchor", "positive"])
+    return hits.join(found.hint("merge"), ["anchor", "positive"]).select(
         F.col("anchor").alias("anchor_id"),
         F.col("positive").alias("positive_id"),
         "rank",

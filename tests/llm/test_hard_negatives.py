@@ -52,3 +52,9 @@ def test_tiny_negative_components_round_down(spark):
     rows = [(0, [1.0]), (1, [-1e-20])]
     docs = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
     assert [r.score for r in nearest(docs, docs, 1).orderBy("query_id").collect()] == [-256, -256]
+
+
+def test_vectors_stay_off_the_driver(spark):
+    frame = spark.createDataFrame([(k, [k / 7, 1.0], k % 2) for k in range(9)], "vec_id bigint, embedding array<double>, label int")
+    plan = hn.hard_negatives(frame, F.col("vec_id") % 3 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and "CartesianProduct" in plan
