@@ -2,21 +2,22 @@
 
 Parsing is the one step that needs Python on the executors: pages are not
 well-formed (unclosed tags, unquoted attributes), which Spark's XPath functions
-reject.  Each extractor is a ``mapInPandas`` over (page_id, html) that returns
-raw candidate strings per field as ``array<string>`` columns; only the columns a
-step needs are selected before it, and all cleaning and reduction afterwards is
-done with native Spark expressions.
+reject.  Each extractor is a row-wise function of the html that returns raw
+candidate strings per field as ``array<string>`` columns.  Row-wise functions get
+about a hundred pages at a time, so a worker's memory does not grow with the table.
+All cleaning and reduction afterwards is done with native Spark expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from html.parser import HTMLParser
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hammerprice.functions import strip_unicode_space
+from hammerprice.operators.sizing import computed_once
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 
@@ -110,6 +111,12 @@ def _by_id(root, element_id):
     return [n for n in root.descendants() if n.attrs.get("id") == element_id]
 
 
+def _parsed(pages: DataFrame, parse: Callable[[str | None], tuple], schema: str) -> DataFrame:
+    """``page_id`` and the columns of ``schema`` that ``parse`` finds in each page's html."""
+    found = F.udf(parse, f"struct<{schema}>", useArrow=False)
+    return computed_once(pages.select("page_id", "html"), {"_found": found("html")}).select("page_id", "_found.*")
+
+
 # ---- search result pages ------------------------------------------------------
 
 
@@ -134,19 +141,7 @@ def _search_page_parts(html: str):
 def search_page_parts(pages: DataFrame) -> DataFrame:
     """Per search page: ``hrefs`` of links inside ``h3`` headings in document order,
     and ``next_href`` of the first link whose trimmed text is 次へ (or null)."""
-
-    def extract(batches):
-        for pdf in batches:
-            parts = [_search_page_parts(h) for h in pdf["html"]]
-            yield pd.DataFrame(
-                {
-                    "page_id": pdf["page_id"],
-                    "hrefs": [p[0] for p in parts],
-                    "next_href": [p[1] for p in parts],
-                }
-            )
-
-    return pages.select("page_id", "html").mapInPandas(extract, "page_id bigint, hrefs array<string>, next_href string")
+    return _parsed(pages, _search_page_parts, "hrefs: array<string>, next_href: string")
 
 
 def auction_id_from_href(href: Column) -> Column:
@@ -231,21 +226,12 @@ def _item_fields(html: str) -> dict:
     return out
 
 
-ITEM_SCHEMA = "page_id bigint, " + ", ".join(f"{f} array<string>" for f in ITEM_FIELDS)
+ITEM_SCHEMA = ", ".join(f"{f}: array<string>" for f in ITEM_FIELDS)
 
 
 def extract_item_fields(pages: DataFrame) -> DataFrame:
     """Raw candidate texts of the twelve page fields of each auction page (X-path-free)."""
-
-    def extract(batches):
-        for pdf in batches:
-            rows = [_item_fields(h) for h in pdf["html"]]
-            data = {"page_id": pdf["page_id"]}
-            for f in ITEM_FIELDS:
-                data[f] = [r[f] for r in rows]
-            yield pd.DataFrame(data)
-
-    return pages.select("page_id", "html").mapInPandas(extract, ITEM_SCHEMA)
+    return _parsed(pages, lambda html: tuple(_item_fields(html).values()), ITEM_SCHEMA)
 
 
 def _strip_commas(c: Column) -> Column:
@@ -348,12 +334,7 @@ def _rate_cells(html: str):
 def rate_page_cells(pages: DataFrame) -> DataFrame:
     """The stripped texts of the first five cells of the first body row of each page's
     historical-prices table (null when there is none)."""
-
-    def extract(batches):
-        for pdf in batches:
-            yield pd.DataFrame({"page_id": pdf["page_id"], "cells": [_rate_cells(h) for h in pdf["html"]]})
-
-    return pages.select("page_id", "html").mapInPandas(extract, "page_id bigint, cells array<string>")
+    return _parsed(pages, lambda html: (_rate_cells(html),), "cells: array<string>")
 
 
 def rate_quotes_from_pages(pages: DataFrame) -> DataFrame:

@@ -57,3 +57,10 @@ def test_rate_quote_from_first_body_row(spark):
     assert len(rows) == 1
     q = rows[0]
     assert q.date == dt.date(2021, 8, 23) and q.open == Decimal("110.53") and q.low is None
+
+
+def test_pages_reach_workers_in_small_groups_and_are_parsed_once(spark):
+    pages = spark.createDataFrame([(1, "u1", ITEM, None)], PAGES)
+    for parsed in (pg.search_result_links(pg.search_page_parts(pages)), pg.reduce_item_fields(pg.extract_item_fields(pages)), pg.rate_page_cells(pages)):
+        plan = parsed._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("BatchEvalPython") == 1 and "MapInPandas" not in plan and "ArrowEvalPython" not in plan
