@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hammerprice.functions import (
@@ -151,15 +151,7 @@ def flag_deletion_category(df: DataFrame, categories: str = "categories", marker
     return df.withColumn("flag", last_category_flag(categories, marker))
 
 
-VIOLATION_CODES = (
-    "all_images_null",
-    "auction_id_null",
-    "categories_null",
-    "duplicate_auction_id",
-    "duplicate_id",
-    "title_null",
-    "title_too_long",
-)
+QUARANTINE_CODES = ("all_images_null", "auction_id_null", "categories_null", "title_null", "title_too_long")
 
 
 def _repeated_keys(df: DataFrame, key: str) -> DataFrame:
@@ -173,36 +165,44 @@ def _repeated_keys(df: DataFrame, key: str) -> DataFrame:
     )
 
 
-def validate_listings(raw: DataFrame, max_title_chars: int = TITLE_MAX_CHARS) -> DataFrame:
-    """Label every scraped row with the store constraints it breaks.
-
-    ``violations`` is the sorted array of codes: null values, a title over
-    ``max_title_chars`` code points, and ids or auction ids used by more than one
-    row of the whole table.  Repeated keys are found by a grouped count, joined
-    back on the key (only repeated keys travel).
-    """
-    flagged = raw.join(_repeated_keys(raw, "id"), "id", "left").join(
-        _repeated_keys(raw, "auction_id"), "auction_id", "left"
-    )
+def _own_violations(max_title_chars: int) -> Column:
+    """The codes that a row earns by itself, whatever the other rows hold."""
     checks = {
         "all_images_null": F.col("all_images").isNull(),
         "auction_id_null": F.col("auction_id").isNull(),
         "categories_null": F.col("categories").isNull(),
-        "duplicate_auction_id": F.col("_dup_auction_id").isNotNull(),
-        "duplicate_id": F.col("_dup_id").isNotNull(),
         "title_null": F.col("title").isNull(),
         "title_too_long": F.coalesce(F.char_length("title") > max_title_chars, F.lit(False)),
     }
-    violations = F.array_compact(F.array(*[F.when(checks[c], F.lit(c)) for c in VIOLATION_CODES]))
-    return flagged.select(*raw.columns, violations.alias("violations"))
+    return F.array_compact(F.array(*[F.when(checks[c], F.lit(c)) for c in QUARANTINE_CODES]))
 
 
-QUARANTINE_CODES = ("all_images_null", "auction_id_null", "categories_null", "title_null", "title_too_long")
+def _with_repeats(rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """Complete the ``violations`` of ``rows`` with the keys that ``raw`` repeats."""
+    flagged = rows.join(_repeated_keys(raw, "id"), "id", "left").join(
+        _repeated_keys(raw, "auction_id"), "auction_id", "left"
+    )
+    repeats = F.array(*[F.when(F.col(f"_dup_{k}"), F.lit(f"duplicate_{k}")) for k in ("auction_id", "id")])
+    violations = F.array_sort(F.concat("violations", F.array_compact(repeats)))
+    return flagged.select(*[c for c in rows.columns if c != "violations"], violations.alias("violations"))
+
+
+def validate_listings(raw: DataFrame, max_title_chars: int = TITLE_MAX_CHARS) -> DataFrame:
+    """Label every scraped row with the store constraints it breaks: id, auction_id, violations.
+
+    ``violations`` is the sorted array of codes: null values, a title over
+    ``max_title_chars`` code points, and ids or auction ids used by more than one
+    row of the whole table.  Each row is judged by itself first, so that only its
+    keys and codes travel to the repeated keys, never its texts.
+    """
+    judged = raw.select("id", "auction_id", _own_violations(max_title_chars).alias("violations"))
+    return _with_repeats(judged, raw)
 
 
-def quarantined(validated: DataFrame) -> DataFrame:
-    """Rows with a null or length violation, to be set aside with their codes."""
-    return validated.where(F.arrays_overlap("violations", F.array(*[F.lit(c) for c in QUARANTINE_CODES])))
+def quarantined(raw: DataFrame, max_title_chars: int = TITLE_MAX_CHARS) -> DataFrame:
+    """Whole rows with a null or length violation, to be set aside with all their codes."""
+    judged = raw.withColumn("violations", _own_violations(max_title_chars))
+    return _with_repeats(judged.where(F.size("violations") > 0), raw)
 
 
 def high_water_mark(df: DataFrame, ts: str = "scrape_time") -> DataFrame:

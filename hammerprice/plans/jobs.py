@@ -105,9 +105,9 @@ def flag_deletion_category(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def validate_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Constraint violations of every scraped row; rows with nulls or long titles go to a quarantine table, too."""
-    marked = ls.validate_listings(Tables(spark, base_dir).listings)
-    materialize(ls.quarantined(marked), "quarantined-listings")
-    return marked.select("id", "auction_id", "violations")
+    listings = Tables(spark, base_dir).listings
+    materialize(ls.quarantined(listings), "quarantined-listings")
+    return ls.validate_listings(listings)
 
 
 def listing_high_water_mark(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -100,3 +100,27 @@ def test_unused_columns_are_not_read(spark, small_dir):
     days = jobs.observed_sale_days(spark, small_dir)
     scan = next(line for line in days._jdf.queryExecution().toString().splitlines() if "ReadSchema" in line)
     assert sorted(c.split(":")[0] for c in scan.split("struct<")[1].split(">")[0].split(",")) == ["auction_end", "auction_id", "id"]
+
+
+def _shuffled_columns(df):
+    """The names of all columns that the shuffles of ``df`` carry."""
+    nodes, names = [df._jdf.queryExecution().executedPlan().initialPlan()], set()
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            names |= {node.output().apply(i).name() for i in range(node.output().size())}
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return names
+
+
+def test_validation_shuffles_no_texts(spark):
+    row = {c: None for c in ls.RAW_COLUMNS} | {"id": 1, "auction_id": "a", "title": "t"}
+    types = {"id": "bigint", "bids": "int", "scrape_time": "timestamp_ntz"}
+    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in ls.RAW_COLUMNS)
+    raw = spark.createDataFrame([row, row | {"id": 2, "title": "t" * 1001}, row | {"id": 3, "all_images": "i", "categories": "{}"}], schema)
+    marked = ls.validate_listings(raw)
+    assert _shuffled_columns(marked).isdisjoint({"title", "all_images", "categories"})
+    set_aside = {r.id: r for r in ls.quarantined(raw).collect()}
+    assert set(set_aside) == {1, 2} and set_aside[2].title == "t" * 1001
+    assert set_aside[2].violations == ["all_images_null", "categories_null", "duplicate_auction_id", "title_too_long"]
+    assert {r.id: r.violations for r in marked.collect()}[3] == ["duplicate_auction_id"]
