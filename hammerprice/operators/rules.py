@@ -9,7 +9,7 @@ tested in blocks against every listing.
 
 from __future__ import annotations
 
-from collections import OrderedDict
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,33 +43,31 @@ def _condition(tags: Column, required, excluded) -> Column:
     return cond
 
 
-def _literal_matches(tags: Column, rule_rows) -> tuple[Column, Column]:
-    matches = []
-    by_product: "OrderedDict[str, list[Column]]" = OrderedDict()
-    for r in sorted(rule_rows, key=lambda r: r["rule_id"]):
-        cond = _condition(tags, r["required"], r["excluded"])
-        matches.append(
-            F.when(
-                cond,
-                F.struct(
-                    F.lit(r["rule_id"]).cast("int").alias("rule_id"),
-                    F.lit(r["card_id"]).alias("card_id"),
-                    F.lit(r["card_value"]).cast("int").alias("card_value"),
-                ),
-            )
+def _literal_matches(tags: Column, rule_rows) -> Column:
+    """Every matching rule.  Rules lie under the required tag that the fewest rules share, and are tested only with that tag."""
+    uses = Counter(t for r in rule_rows for t in set(r["required"] or []))
+    by_tag: dict[str | None, list[Column]] = {}
+    for r in rule_rows:
+        match = F.struct(
+            F.lit(r["rule_id"]).cast("int").alias("rule_id"),
+            F.lit(r["card_id"]).alias("card_id"),
+            F.lit(r["card_value"]).cast("int").alias("card_value"),
         )
-        if r["card_value"] is not None:
-            by_product.setdefault(r["card_id"], []).append(F.when(cond, F.lit(r["card_value"]).cast("int")))
-    products = []
-    for card_id in sorted(by_product):
-        values = by_product[card_id]
-        best = values[0] if len(values) == 1 else F.greatest(*values)
-        products.append(
-            F.when(best.isNotNull(), F.struct(F.lit(card_id).alias("card_id"), best.alias("card_value")))
-        )
-    match_col = F.array_compact(F.array(*matches)) if matches else F.array().cast(f"array<{MATCH_STRUCT}>")
-    product_col = F.array_compact(F.array(*products)) if products else F.array().cast(f"array<{PRODUCT_STRUCT}>")
-    return match_col, product_col
+        rarest = min(r["required"] or [None], key=lambda t: (uses[t], t))
+        by_tag.setdefault(rarest, []).append(F.when(_condition(tags, r["required"], r["excluded"]), match))
+    if not by_tag:
+        return F.array().cast(f"array<{MATCH_STRUCT}>")
+    groups = [
+        F.when(F.lit(True) if tag is None else F.array_contains(tags, F.lit(tag)), F.array(*tests)) for tag, tests in by_tag.items()
+    ]
+    return F.array_sort(F.array_compact(F.flatten(F.array_compact(F.array(*groups)))))
+
+
+def _best_products(matches: Column) -> Column:
+    """The highest confidence of each product among a listing's rule matches, in order of the products."""
+    valued = F.filter(matches, lambda m: m["card_value"].isNotNull())
+    ranked = F.array_sort(F.transform(valued, lambda m: F.struct(m["card_id"].alias("card_id"), m["card_value"].alias("card_value"))))
+    return F.filter(ranked, lambda p, i: ~F.coalesce(F.get(ranked, i + 1)["card_id"] == p["card_id"], F.lit(False)))
 
 
 def _joined_matches(tag_lists: DataFrame, parsed: DataFrame, key: str) -> DataFrame:
@@ -113,8 +111,8 @@ def with_rule_matches(tag_lists: DataFrame, rules: DataFrame, key: str = "auctio
     parsed = parse_rules(rules)
     rule_rows = collect_bounded(parsed, max_literal)
     if rule_rows is not None:
-        match_col, product_col = _literal_matches(F.col("tag_list"), rule_rows)
-        return computed_once(tag_lists, {"rule_matches": match_col, "products": product_col})
+        matched = computed_once(tag_lists, {"rule_matches": _literal_matches(F.col("tag_list"), rule_rows)})
+        return computed_once(matched, {"products": _best_products(F.col("rule_matches"))})
     pairs = _joined_matches(tag_lists, parsed, key)
     per_listing = pairs.groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct("rule_id", "card_id", "card_value"))).alias("rule_matches")

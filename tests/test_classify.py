@@ -108,6 +108,17 @@ def test_integrity_report_kinds(spark):
     assert ("rule_without_confidence", "3", None) in report
 
 
+def test_each_literal_rule_is_tested_once_and_only_with_its_rarest_tag(spark):
+    rows = [(i, f"card {i % 3}", f"{{Shared,Own_{i}}}", f"{{Not_{i}}}", 100 - i) for i in range(6)] + [(6, "card 0", "{Own_0}", None, None)]
+    rules = spark.createDataFrame(rows, "id int, card_name string, tag_combinations string, tag_exclusions string, card_value int")
+    tests = str(rl._literal_matches(F.col("tag_list"), rl.parse_rules(rules).collect()))
+    assert [tests.count(f"Not_{i}") for i in range(6)] == [1] * 6
+    lists = spark.createDataFrame([("a", ["Shared", "Own_0", "Own_3", "Own_4", "Own_5", "Not_5"])], "auction_id string, tag_list array<string>")
+    found = rl.with_rule_matches(lists, rules).first()
+    assert [m.rule_id for m in found.rule_matches] == [0, 3, 4, 6]
+    assert [tuple(p) for p in found.products] == [("card 0", 100), ("card 1", 96)]
+
+
 def _products(rules, tags, without=None):
     """Brute force: the products of a listing, one rule left out."""
     return {
