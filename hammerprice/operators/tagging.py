@@ -1,22 +1,25 @@
 """Regex tagging of titles from a tag dictionary, and dictionary integrity checks.
 
 Tagging is row-local: the compiled dictionary (one expression per tag, a few
-dozen to a few thousand rows) is counted, then turned into one projection of
-``rlike`` tests whose patterns are literals, so each compiles once per task and
-no listing is shuffled or joined.  A dictionary past the literal bound takes a
+dozen to a few thousand rows) is counted, then searched for in batches of titles
+with Arrow, so no listing is shuffled or joined.  Tags whose patterns only Java
+understands are ``rlike`` tests with literal patterns.  A dictionary past the literal bound takes a
 join on ``regexp_like`` instead, with the dictionary broadcast after its own
 size check.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hammerprice.functions import brace_list_to_array
-from hammerprice.functions.patterns import any_of
+from hammerprice.functions.patterns import any_of, linear_form
 from hammerprice.operators.sizing import MAX_BROADCAST_ROWS, MAX_LITERAL_ENTRIES, collect_bounded, computed_once, fits
 
 TAG_STRUCT = "struct<priority:int,tag_id:int,tag:string,group_id:int>"
@@ -47,22 +50,36 @@ def compile_tag_patterns(tags: DataFrame, patterns: DataFrame) -> DataFrame:
     return lists.select("tag_id", "tag", "group_id", "priority", "patterns", _any_of_udf("patterns").alias("regex"))
 
 
-def _literal_tag_matches(title: Column, compiled_rows) -> Column:
-    hits = [
-        F.when(
-            title.rlike(r["regex"]),
-            F.struct(
-                F.lit(r["priority"]).cast("int").alias("priority"),
-                F.lit(r["tag_id"]).cast("int").alias("tag_id"),
-                F.lit(r["tag"]).alias("tag"),
-                F.lit(r["group_id"]).cast("int").alias("group_id"),
-            ),
+def _occurring(text: Column, expressions: list[str]) -> Column:
+    """The positions of the Arrow expressions that occur in ``text``."""
+
+    @F.arrow_udf("array<int>")
+    def positions(texts: pa.Array) -> pa.Array:
+        hits = [pc.match_substring_regex(texts, e).fill_null(False).to_numpy(zero_copy_only=False) for e in expressions]
+        rows, found = np.nonzero(np.stack(hits, axis=1))
+        ends = np.searchsorted(rows, np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found, pa.int32()))
+
+    return positions(text)
+
+
+def _dictionary_tag_matches(title: Column, rows) -> Column:
+    def tag(r) -> Column:
+        return F.struct(
+            F.lit(r["priority"]).cast("int").alias("priority"),
+            F.lit(r["tag_id"]).cast("int").alias("tag_id"),
+            F.lit(r["tag"]).alias("tag"),
+            F.lit(r["group_id"]).cast("int").alias("group_id"),
         )
-        for r in compiled_rows
-    ]
-    if not hits:
-        return F.array().cast(f"array<{TAG_STRUCT}>")
-    return F.array_sort(F.array_compact(F.array(*hits)))
+
+    forms = [(r, linear_form(r["patterns"])) for r in rows]
+    tests = [F.when(title.rlike(any_of(r["patterns"])), tag(r)) for r, form in forms if form is None]
+    hits = F.array_compact(F.array(*tests)) if tests else F.array().cast(f"array<{TAG_STRUCT}>")
+    linear = [(r, form) for r, form in forms if form is not None]
+    if linear:
+        tags = F.array(*[tag(r) for r, _ in linear])
+        hits = F.concat(hits, F.transform(_occurring(title, [form for _, form in linear]), lambda i: F.get(tags, i)))
+    return F.array_sort(hits)
 
 
 def with_tag_matches(
@@ -75,12 +92,11 @@ def with_tag_matches(
     """Add ``tags``: the sorted array of (priority, tag_id, tag, group_id) matching the title.
 
     ``pattern_lists`` comes from ``tag_pattern_lists``.  Within ``max_literal`` tags
-    the merged expressions are built on the driver and applied as literals.
+    the merged expressions are built on the driver and sent with the tasks.
     """
     rows = collect_bounded(pattern_lists.select("tag_id", "tag", "group_id", "priority", "patterns"), max_literal)
     if rows is not None:
-        compiled = [dict(r.asDict(), regex=any_of(list(r["patterns"]))) for r in rows]
-        return computed_once(listings, {"tags": _literal_tag_matches(F.col(title), compiled)})
+        return computed_once(listings, {"tags": _dictionary_tag_matches(F.col(title), rows)})
     dictionary = pattern_lists.select(
         "tag_id", "tag", "group_id", "priority", _any_of_udf("patterns").alias("regex")
     )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from pyspark.sql import functions as F
 
-from hammerprice.functions.patterns import occurrence_form
+from hammerprice.functions.patterns import linear_form, occurrence_form
 from hammerprice.operators import conditions as cond
 from hammerprice.operators import rules as rl
 from hammerprice.operators import tagging as tg
@@ -146,3 +148,29 @@ def test_rule_effects_equal_leaving_each_rule_out(spark, monkeypatch):
     for max_literal in (100, 2):  # literal tests, and joined rules in blocks
         got = rl.rule_effects(rl.with_rule_matches(lists, table, max_literal=max_literal), table).collect()
         assert {r.rule_id: (r.card_id, r.matched, r.sales_lost, r.sales_gained) for r in got} == expect
+
+
+def test_linear_forms_occur_where_the_patterns_do(spark):
+    titles = ["PSA 9", "PSA 90", "PSA9\n", "CASE", "SE", "A SE", "SEX", "蒼穹の騎士", "蒼穹\r騎士", "蒼穹 騎士", "蒼穹\n騎士", "SLG-012", "GRADED 9", "a+b", "", "𠮷9"]
+    df = spark.createDataFrame([(t,) for t in titles], "title string")
+    patterns = ["PSA ?9(?![0-9])", "(?<![A-Z])SE(?![A-Z])", "蒼穹.?騎士", "SLG-?[0-9]{3}", "(?<=GRADED.*)9(?![0-9])", "𠮷.", "[^0-9A-Z]", "B|^A"]
+    for pattern in patterns[:-1]:
+        got = pc.match_substring_regex(pa.array(titles), linear_form([pattern])).to_pylist()
+        assert got == [r[0] for r in df.select(F.col("title").rlike(occurrence_form(pattern))).collect()], pattern
+    for pattern in [patterns[-1], r"\bSE", "(A)", "A++", "A{2000}", "(?!A)B", "B(?!A|C)"]:
+        assert linear_form(["PSA", pattern]) is None, pattern
+
+
+def test_tags_that_need_java_mix_with_the_others(spark):
+    tags = spark.createDataFrame([(1, "Word", 1, 2), (2, "Plain", 1, 1), (3, "Last", 2, 3)], TAGS)
+    patterns = spark.createDataFrame([(r"\bFOX\b", "Word"), ("FOX", "Plain"), ("DEN", "Last")], "pattern string, tag string")
+    titles = spark.createDataFrame([("1", "FOX DEN"), ("2", "FOXES"), ("3", None), ("4", "-")], "auction_id string, title string")
+    tagged = tg.with_tag_matches(titles, tg.tag_pattern_lists(tags, patterns))
+    got = {r["auction_id"]: [t["tag"] for t in r["tags"]] for r in tagged.collect()}
+    assert got == {"1": ["Plain", "Word", "Last"], "2": ["Plain"], "3": [], "4": []}
+
+
+def test_plain_patterns_are_searched_for_in_batches(spark):
+    tagged = tg.with_tag_matches(_titles(spark), tg.tag_pattern_lists(*_dictionary(spark)))
+    plan = tagged._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "RLIKE" not in plan
